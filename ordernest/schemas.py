@@ -134,3 +134,10 @@ NESTED_ORDER = T.StructType(
         _described("items", T.ArrayType(ITEM, containsNull=False), "Line items of the order", nullable=False),
     ]
 )
+
+# The order fields as the warehouse table declares them; the loader casts the
+# floating-point ones (orderkey and totalprice) from text before loading.
+WAREHOUSE_ORDER = _struct(
+    ("orderkey", D), ("custkey", L), ("orderstatus", S), ("totalprice", D), ("orderdate", T.DateType()),
+    ("orderpriority", S), ("clerk", S), ("shippriority", L), ("comment", S),
+)
