@@ -48,5 +48,5 @@ def normal_phone(col: Column | str) -> Column:
 def normal_address(col: Column | str) -> Column:
     """Address trimmed, white-space runs collapsed to one space, case-folded;
     empty gives NULL."""
-    text = F.lower(F.regexp_replace(F.trim(as_column(col)), r"\s+", " "))
+    text = F.lower(F.trim(F.regexp_replace(as_column(col), r"\s+", " ")))
     return F.when(F.length(text) > 0, text)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordernest.functions.dates import delivery_delay, parse_date
+from ordernest.plans.sqltext import ymd
 from ordernest.schemas import LINEITEM, ORDER
 from ordernest.session import scratch_path
 from ordernest.streaming.keyed_table import (
@@ -193,3 +194,21 @@ def stream_order_upserts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quarantine_orphan_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the orphan-line quarantine stream over the files of ``source_dir`` to the end."""
     return quarantine_orphan_lines(spark, source_dir, StreamPaths.fresh(spark, "quarantine_orphan_lines"))
+
+
+_LATE = f"(CASE WHEN {ymd('l_commitdate')} < {ymd('l_receiptdate')} THEN 1 ELSE 0 END)"
+
+STREAM_LATE_LINES_BY_RECEIPT_DAY_SQL = f"""
+SELECT {ymd('l_receiptdate')} AS receipt_day, count(*) AS lines, sum({_LATE}) AS late_lines
+FROM dss_lineitem GROUP BY 1
+"""
+
+STREAM_SUPPLIER_DELAY_TOTALS_SQL = f"""
+SELECT suppkey, count(*) AS lines, sum({_LATE}) AS late_lines,
+       sum(datediff('day', {ymd('l_receiptdate')}, {ymd('l_commitdate')})) AS total_delay
+FROM dss_lineitem WHERE suppkey IS NOT NULL GROUP BY 1
+"""
+
+STREAM_QUARANTINE_ORPHAN_LINES_SQL = """
+SELECT * FROM dss_lineitem WHERE orderkey NOT IN (SELECT orderkey FROM dss_order WHERE orderkey IS NOT NULL)
+"""
