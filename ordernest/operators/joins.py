@@ -18,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that lookup_join copies to every executor.
+# Largest lookup table that lookup_join copies to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _MATCH = "__ordernest_match"
 
@@ -28,14 +29,26 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate for ``df`` from file and table statistics
+    (the measure Spark itself compares with its broadcast threshold). No job
+    runs; an unknown size is reported as very large."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    table turns out large; a large table is returned unmarked and joined by
-    shuffle.
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is at most
+    ``max_bytes`` and its estimated row count (when known) at most
+    ``max_rows``; otherwise return it unmarked, to be joined by shuffle (or
+    broadcast later by adaptive execution if its measured size is small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = int(str(stats.sizeInBytes()))
+    rows = stats.rowCount()
+    row_count = int(str(rows.get())) if rows.isDefined() else None
+    if size <= max_bytes and (row_count is None or row_count <= max_rows):
         return F.broadcast(df)
     return df
 

@@ -29,8 +29,33 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     return reader.load(path)
 
 
-def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str], fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {n: read_table(spark, source_dir, n, fmt) for n in names}
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the
+    cluster's cores) when its files yield fewer splits - a single large row
+    group is read by one task - so the joins after it run in parallel.
+
+    A scan that already has enough splits, as any large table has, is
+    returned unchanged and gains no exchange.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+# Tables large enough to be worth spreading when their files are few.
+FACT_TABLES = {"dss_order", "dss_lineitem"}
+
+
+def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str], fmt: str = "parquet",
+                spread_facts: bool = True) -> dict[str, DataFrame]:
+    """Tables by name; large tables with too few splits are spread (see :func:`spread`)."""
+    out = {}
+    for n in names:
+        df = read_table(spark, source_dir, n, fmt)
+        out[n] = spread(df) if spread_facts and n in FACT_TABLES else df
+    return out
 
 
 def load_star_schema(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
