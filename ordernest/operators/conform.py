@@ -7,7 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _bare(dtype: T.DataType) -> T.DataType:
+    """The type without nullability flags and field metadata."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _bare(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_bare(dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        return T.MapType(_bare(dtype.keyType), _bare(dtype.valueType))
+    return dtype
+
+
+def _has_required(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.StructType):
+        return any(not f.nullable or _has_required(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _has_required(dtype.elementType)
+    return False
+
+
 def _conform(col: Column, have: T.DataType, want: T.DataType, path: str) -> Column:
+    if _bare(have) == _bare(want) and not _has_required(want):
+        return col
     if isinstance(want, T.StructType):
         if not isinstance(have, T.StructType):
             raise TypeError(f"{path}: expected a struct, found {have.simpleString()}")
@@ -40,8 +61,10 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     Values are cast by name at every nesting level (structs inside arrays
     included); declared fields the data lacks become NULL, undeclared fields are
-    an error, and a NULL in a non-nullable field fails the job. Field
-    descriptions (``metadata["comment"]``) are attached to the output columns.
+    an error, and a NULL in a non-nullable field fails the job. A column whose
+    type already matches (names, order and types) passes through untouched, so
+    arrays are not rebuilt element by element. Field descriptions
+    (``metadata["comment"]``) are attached to the top-level output columns.
     """
     have = {f.name: f for f in df.schema.fields}
     extra = set(have) - {f.name for f in schema.fields}

@@ -17,12 +17,11 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One table stored as ``<source_dir>/<name>.<fmt>``.
 
-    Parquet is read with its own schema; other self-describing formats get the
-    declared schema of a source table when ``name`` is one.
+    A source table is read under its declared schema, so no job is spent
+    inferring it from file footers and a file with other types fails at the
+    scan; other tables are read with the schema their files carry.
     """
     path = table_path(source_dir, name, fmt)
-    if fmt == "parquet":
-        return spark.read.parquet(path)
     reader = spark.read.format(fmt)
     if name in SOURCE_TABLES:
         reader = reader.schema(SOURCE_TABLES[name])
