@@ -63,7 +63,8 @@ def scan_delimited(
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write ``df`` as ``;``-delimited text with a header, quoting text fields
-    and leaving NULL fields empty (the delivered file format)."""
+    where needed, keeping surrounding white space and leaving NULL fields
+    empty (the delivered file format)."""
     (
         df.write.mode("overwrite")
         .option("sep", sep)
@@ -71,5 +72,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
         .option("quoteAll", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
