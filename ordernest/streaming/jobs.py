@@ -28,7 +28,7 @@ from ordernest.plans.sqltext import ymd
 from ordernest.schemas import LINEITEM, ORDER
 from ordernest.session import scratch_path
 from ordernest.streaming.keyed_table import (
-    DEFAULT_BUCKETS, merge_buckets, read_keyed_table, upsert, write_buckets,
+    BUCKET, DEFAULT_BUCKETS, bucket_of, merge_buckets, read_keyed_table, upsert, write_buckets,
 )
 
 LINE_ID = ["_file", "_row"]
@@ -127,10 +127,11 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
     table, and release them when their order arrives later.
 
     Orders and lines come in as one stream, so each micro-batch sees both in
-    one consistent step. The batch's order keys are recorded (one partition
-    per batch, rewritten on replay); its lines without a known order join the
-    quarantine, keyed by file and row so a replay cannot add them twice; lines
-    of orders in the batch leave it.
+    one consistent step. The batch's order keys are recorded, partitioned by
+    key bucket and batch (a replay rewrites the same partitions); its lines are
+    checked against the recorded keys of their buckets only; lines without a
+    known order join the quarantine, keyed by file and row so a replay cannot
+    add them twice; lines of orders in the batch leave it.
     """
     lines = read_file_stream(spark, folder, "dss_lineitem", files_per_batch)
     orders = read_file_stream(spark, folder, "dss_order", files_per_batch).select("orderkey")
@@ -142,10 +143,14 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_keys = batch.where("_is_order").select("orderkey").distinct()
-        (new_keys.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(seen))
-        known = _order_keys(spark, seen).where(F.col("_batch") <= batch_id).select("orderkey").distinct()
+        (new_keys.withColumn(BUCKET, bucket_of(["orderkey"], DEFAULT_BUCKETS)).withColumn("_batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, "_batch").parquet(seen))
         new_lines = batch.where(~F.col("_is_order")).select(*line_cols, *LINE_ID)
+        # only the buckets of this batch's lines are read back (at most DEFAULT_BUCKETS values)
+        buckets = [r[0] for r in new_lines.select(bucket_of(["orderkey"], DEFAULT_BUCKETS)).distinct().collect()]
+        known = (_order_keys(spark, seen).where(F.col(BUCKET).isin(buckets) & (F.col("_batch") <= batch_id))
+                 .select("orderkey").distinct())
         orphans = new_lines.join(known, "orderkey", "left_anti")
         current = spark.read.parquet(paths.table) if _has_table(spark, paths.table) else None
         merged = merge_buckets(current, orphans, new_keys, LINE_ID, ["orderkey"], DEFAULT_BUCKETS)
@@ -164,7 +169,7 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
 
 def _order_keys(spark: SparkSession, path: str) -> DataFrame:
     """Order keys recorded so far (none before the first batch with orders)."""
-    schema = "orderkey bigint, _batch int"
+    schema = f"orderkey bigint, {BUCKET} int, _batch int"
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
