@@ -141,8 +141,9 @@ def bad_date_rows(order: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def quarantine(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the quarantine table at ``path`` and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new quarantine table at ``path`` (which must not exist)
+    and return the table read back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

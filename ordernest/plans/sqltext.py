@@ -1,7 +1,7 @@
-"""Snippets for the reference SQL kept beside each job.
+"""Snippets for the result SQL kept beside each job.
 
-The reference SQL states a job's result in plain SQL over the source tables
-(as DuckDB understands it); the tests run it and compare.
+The ``*_SQL`` constant beside a job states the job's result in plain SQL over
+the source tables (as DuckDB understands it); the tests run it and compare.
 """
 
 from __future__ import annotations

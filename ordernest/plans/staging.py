@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ordernest.functions.dates import parse_date_strict
 from ordernest.schemas import DATE_COLUMNS, SOURCE_TABLES
+from ordernest.sinks import write_table
 from ordernest.sources.delimited import scan_delimited, scan_text
 
 REPORT_SCHEMA = T.StructType([
@@ -38,7 +39,7 @@ def stage_source_files(spark: SparkSession, input_dir: str, output_dir: str,
     for name in names or list(SOURCE_TABLES):
         source = f"{input_dir.rstrip('/')}/{name}.{ext}"
         target = f"{output_dir.rstrip('/')}/{name}"
-        typed_table(spark, source, name).write.mode("overwrite").parquet(target)
+        write_table(typed_table(spark, source, name), path=target)
         rows_read = scan_text(spark, source).count()
         rows_written = spark.read.parquet(target).count()
         report.append((name, rows_read, rows_written))

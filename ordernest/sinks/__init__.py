@@ -57,8 +57,9 @@ def write_table(
 
 
 def write_text(df: DataFrame, path: str) -> None:
-    """Write one nested record per line as JSON Lines; NULL fields are omitted."""
-    df.write.mode("overwrite").json(path)
+    """Write one nested record per line as JSON Lines (NULL fields omitted),
+    replacing the table at ``path`` as :func:`write_table` does."""
+    write_table(df, path=path, fmt="json")
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "orderdate", fmt: str = "parquet") -> None:
@@ -66,12 +67,7 @@ def write_partitioned(df: DataFrame, path: str, column: str = "orderdate", fmt:
     for a date column), so filters on it skip whole folders.
 
     Rows are first clustered by the partition column, so each task writes few
-    files instead of one per partition value it happens to hold.
+    files instead of one per partition value it happens to hold. The table at
+    ``path`` is replaced as :func:`write_table` does.
     """
-    (
-        df.repartition(column)
-        .write.mode("overwrite")
-        .format(fmt)
-        .partitionBy(column)
-        .save(path)
-    )
+    write_table(df.repartition(column), path=path, fmt=fmt, partition_by=[column])

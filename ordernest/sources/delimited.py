@@ -64,9 +64,9 @@ def scan_delimited(
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write ``df`` as ``;``-delimited text with a header, quoting text fields
     where needed, keeping surrounding white space and leaving NULL fields
-    empty (the delivered file format)."""
+    empty (the delivered file format). ``path`` must not exist yet."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("sep", sep)
         .option("header", "true")
         .option("quoteAll", "false")

@@ -1,4 +1,4 @@
-"""The enrichment pipeline and the nested order table against reference SQL."""
+"""The enrichment pipeline and the nested order table against the SQL statement of its result."""
 
 from __future__ import annotations
 
@@ -68,6 +68,7 @@ def test_nested_orders_shape(spark):
 
 
 def test_geo_fails_on_unknown_nation(spark):
+    # made-up rows: customer 2 names a nation that does not exist
     region = spark.createDataFrame([(0, "AFRICA", "c")], "r_regionkey long, r_name string, r_comment string")
     nation = spark.createDataFrame([(0, "ALGERIA", 0, "c")], "nationkey long, nation_name string, regionkey long, n_comment string")
     customer = spark.createDataFrame(

@@ -1,4 +1,4 @@
-"""Each analytics and data-quality job against its reference SQL."""
+"""Each analytics and data-quality job against the SQL statement of its result."""
 
 from __future__ import annotations
 
