@@ -61,14 +61,6 @@ def flag_known(df: DataFrame, keys_of: DataFrame, on: list[str], flag: str,
                          F.coalesce(keys[_KNOWN + flag], F.lit(False)).alias(flag))
 
 
-def with_key_count(df: DataFrame, keys: list[str], name: str = "key_rows") -> DataFrame:
-    """Add the number of rows sharing each row's key (NULL keys count together)."""
-    counts = df.groupBy(*[F.col(k).alias(f"__g{i}") for i, k in enumerate(keys)]).agg(
-        F.count(F.lit(1)).alias(name))
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(counts[f"__g{i}"]) for i, k in enumerate(keys)])
-    return df.join(counts, cond, "left").select(*[df[c] for c in df.columns], counts[name])
-
-
 def _bad_dates(table: str) -> Column:
     bad = [~F.coalesce(is_valid_date_text(c), F.lit(False)) for c in DATE_COLUMNS[table]]
     return reduce(lambda a, b: a | b, bad)
@@ -77,20 +69,27 @@ def _bad_dates(table: str) -> Column:
 def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Offending rows per (table_name, rule); every rule is listed, 0 when clean.
 
-    Each table is read once: its key counts and reference flags are joined on
-    and all its rules are counted in a single aggregate.
+    Per table, the repeated-key rule is one aggregate over the key counts, and
+    the reference and date rules are counted together in a single aggregate
+    over the rows with their reference flags joined on.
     """
     nation, customer, supplier = tables["dss_nation"], tables["dss_customer"], tables["dss_supplier"]
     part, partsupp, order, lineitem = tables["dss_part"], tables["dss_partsupp"], tables["dss_order"], tables["dss_lineitem"]
 
     def counted(df, table, extra: dict[str, Column]) -> DataFrame:
-        keyed = with_key_count(df, TABLE_KEYS[table])
-        aggs = {"repeated_key": F.sum((F.col("key_rows") > 1).cast("long"))}
-        aggs.update(extra)
-        row = keyed.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in aggs.items()])
-        return row.select(F.explode(F.array(*[
+        keys = TABLE_KEYS[table]
+        # rows whose key occurs more than once: the sum of the counts of such keys
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        repeated = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
+                               .alias("bad_rows")).select(F.lit(table).alias("table_name"),
+                                                          F.lit("repeated_key").alias("rule"), "bad_rows")
+        if not extra:
+            return repeated
+        row = df.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in extra.items()])
+        rules = row.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("rule"), F.col(k).alias("bad_rows"))
-            for k in aggs])).alias("r")).select("r.*")
+            for k in extra])).alias("r")).select("r.*")
+        return repeated.unionByName(rules)
 
     def miss(flag: str) -> Column:
         return F.sum((~F.col(flag)).cast("long"))
