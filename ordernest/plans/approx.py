@@ -10,13 +10,12 @@ bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.plans.common import customer_nationkey, dated_lines, nation_names
-from ordernest.sources.tables import read_tables
+from ordernest.plans.common import customer_nationkey, dated_lines, nation_names, table_job
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -92,19 +91,10 @@ def sample_orders_by_region(order: DataFrame, customer: DataFrame, nation: DataF
     return sample.join(places, "custkey", "left").select(*order.columns, "customer_region")
 
 
-def _job(fn, names):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = read_tables(spark, source_dir, names)
-        return fn(*[t[n] for n in names])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over the tables under ``source_dir``."
-    return run
-
-
-approx_delay_quantiles_by_shipmode_job = _job(approx_delay_quantiles_by_shipmode, ["dss_lineitem"])
-approx_distinct_customers_by_nation_month_job = _job(approx_distinct_customers_by_nation_month,
+approx_delay_quantiles_by_shipmode_job = table_job(approx_delay_quantiles_by_shipmode, ["dss_lineitem"])
+approx_distinct_customers_by_nation_month_job = table_job(approx_distinct_customers_by_nation_month,
                                                      ["dss_order", "dss_customer", "dss_nation"])
-approx_top_suppliers_by_lines_job = _job(approx_top_suppliers_by_lines, ["dss_lineitem"])
-approx_median_order_value_by_segment_job = _job(approx_median_order_value_by_segment, ["dss_order", "dss_customer"])
-approx_distinct_parts_per_supplier_job = _job(approx_distinct_parts_per_supplier, ["dss_lineitem"])
-sample_orders_by_region_job = _job(sample_orders_by_region, ["dss_order", "dss_customer", "dss_nation", "dss_region"])
+approx_top_suppliers_by_lines_job = table_job(approx_top_suppliers_by_lines, ["dss_lineitem"])
+approx_median_order_value_by_segment_job = table_job(approx_median_order_value_by_segment, ["dss_order", "dss_customer"])
+approx_distinct_parts_per_supplier_job = table_job(approx_distinct_parts_per_supplier, ["dss_lineitem"])
+sample_orders_by_region_job = table_job(sample_orders_by_region, ["dss_order", "dss_customer", "dss_nation", "dss_region"])

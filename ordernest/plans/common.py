@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordernest.functions.dates import delivery_delay, parse_date
 from ordernest.operators.joins import bounded_broadcast
 from ordernest.plans.geo import nation_geo
+from ordernest.sources.tables import read_tables
 
 # Nations and regions are fixed lists; anything past this is not a nation table.
 MAX_NATIONS = 10_000
@@ -49,3 +52,14 @@ def supplier_nationkey(supplier: DataFrame) -> DataFrame:
 
 def as_int(flag) -> F.Column:
     return F.col(flag).cast("long") if isinstance(flag, str) else flag.cast("long")
+
+
+def table_job(fn: Callable[..., DataFrame], names: Sequence[str]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job ``(spark, source_dir)`` that reads the named tables and passes
+    them to ``fn`` in that order."""
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        t = read_tables(spark, source_dir, names)
+        return fn(*[t[n] for n in names])
+    run.__name__ = f"{fn.__name__}_job"
+    run.__doc__ = f"Run :func:`{fn.__name__}` over the tables under ``source_dir``."
+    return run

@@ -9,14 +9,13 @@ and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.plans.common import as_int, dated_lines, nation_names, supplier_nationkey
+from ordernest.plans.common import as_int, dated_lines, nation_names, supplier_nationkey, table_job
 from ordernest.plans.sqltext import clean, delay, ymd
-from ordernest.sources.tables import read_tables
 
 
 def _supplier_places(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
@@ -167,26 +166,17 @@ def delay_histogram(lineitem: DataFrame) -> DataFrame:
     return dated_lines(lineitem).groupBy("delay").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _job(fn, names):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = read_tables(spark, source_dir, names)
-        return fn(*[t[n] for n in names])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over the tables under ``source_dir``."
-    return run
-
-
-late_share_by_supplier_region_job = _job(late_share_by_supplier_region,
+late_share_by_supplier_region_job = table_job(late_share_by_supplier_region,
                                          ["dss_lineitem", "dss_supplier", "dss_nation", "dss_region"])
-on_time_orders_by_month_job = _job(on_time_orders_by_month, ["dss_order", "dss_lineitem"])
-delay_stats_by_shipmode_job = _job(delay_stats_by_shipmode, ["dss_lineitem"])
-supplier_delivery_scorecard_job = _job(supplier_delivery_scorecard, ["dss_lineitem", "dss_supplier"])
-late_streak_by_supplier_job = _job(late_streak_by_supplier, ["dss_lineitem"])
-transit_backlog_by_day_job = _job(transit_backlog_by_day, ["dss_lineitem"])
-lead_time_by_priority_job = _job(lead_time_by_priority, ["dss_order", "dss_lineitem"])
-late_lines_rollup_job = _job(late_lines_rollup, ["dss_lineitem", "dss_supplier", "dss_nation", "dss_region"])
-top_late_parts_job = _job(top_late_parts, ["dss_lineitem"])
-delay_histogram_job = _job(delay_histogram, ["dss_lineitem"])
+on_time_orders_by_month_job = table_job(on_time_orders_by_month, ["dss_order", "dss_lineitem"])
+delay_stats_by_shipmode_job = table_job(delay_stats_by_shipmode, ["dss_lineitem"])
+supplier_delivery_scorecard_job = table_job(supplier_delivery_scorecard, ["dss_lineitem", "dss_supplier"])
+late_streak_by_supplier_job = table_job(late_streak_by_supplier, ["dss_lineitem"])
+transit_backlog_by_day_job = table_job(transit_backlog_by_day, ["dss_lineitem"])
+lead_time_by_priority_job = table_job(lead_time_by_priority, ["dss_order", "dss_lineitem"])
+late_lines_rollup_job = table_job(late_lines_rollup, ["dss_lineitem", "dss_supplier", "dss_nation", "dss_region"])
+top_late_parts_job = table_job(top_late_parts, ["dss_lineitem"])
+delay_histogram_job = table_job(delay_histogram, ["dss_lineitem"])
 
 
 _LATE = f"(CASE WHEN {ymd('l_commitdate')} < {ymd('l_receiptdate')} THEN 1 ELSE 0 END)"

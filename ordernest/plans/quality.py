@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import line_charge
 from ordernest.functions.dates import is_valid_date_text, parse_date
-from ordernest.schemas import DATE_COLUMNS
+from ordernest.plans.common import table_job
 from ordernest.plans.sqltext import ymd
+from ordernest.schemas import DATE_COLUMNS
 from ordernest.session import scratch_path
 from ordernest.sources.tables import read_tables
 
@@ -230,15 +231,6 @@ def order_status_mismatch(order: DataFrame, lineitem: DataFrame) -> DataFrame:
     return out.where(~F.col("orderstatus").eqNullSafe(F.col("expected_status")))
 
 
-def _job(fn, names):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = read_tables(spark, source_dir, names)
-        return fn(*[t[n] for n in names])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over the tables under ``source_dir``."
-    return run
-
-
 def source_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ["dss_nation", "dss_customer", "dss_supplier", "dss_part", "dss_partsupp", "dss_order", "dss_lineitem"]
     return source_quality_report(read_tables(spark, source_dir, names))
@@ -256,15 +248,15 @@ def quarantine_bad_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine(bad_date_rows(t["dss_order"], t["dss_lineitem"]), scratch_path(spark, "bad_dates"))
 
 
-orders_without_lines_job = _job(orders_without_lines, ["dss_order", "dss_lineitem"])
-unmatched_line_references_job = _job(unmatched_line_references,
+orders_without_lines_job = table_job(orders_without_lines, ["dss_order", "dss_lineitem"])
+unmatched_line_references_job = table_job(unmatched_line_references,
                                      ["dss_lineitem", "dss_part", "dss_supplier", "dss_partsupp"])
-repeated_line_numbers_job = _job(repeated_line_numbers, ["dss_lineitem"])
-dedupe_lines_job = _job(dedupe_lines, ["dss_lineitem"])
-conflicting_dimension_keys_job = _job(conflicting_dimension_keys,
+repeated_line_numbers_job = table_job(repeated_line_numbers, ["dss_lineitem"])
+dedupe_lines_job = table_job(dedupe_lines, ["dss_lineitem"])
+conflicting_dimension_keys_job = table_job(conflicting_dimension_keys,
                                       ["dss_customer", "dss_supplier", "dss_part", "dss_order"])
-order_total_mismatch_job = _job(order_total_mismatch, ["dss_order", "dss_lineitem"])
-order_status_mismatch_job = _job(order_status_mismatch, ["dss_order", "dss_lineitem"])
+order_total_mismatch_job = table_job(order_total_mismatch, ["dss_order", "dss_lineitem"])
+order_status_mismatch_job = table_job(order_status_mismatch, ["dss_order", "dss_lineitem"])
 
 
 _VALID = "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"

@@ -8,14 +8,13 @@ reaches the join as a handful of pre-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code, net_revenue
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.plans.common import customer_nationkey, dated_lines, nation_names, supplier_nationkey
+from ordernest.plans.common import customer_nationkey, dated_lines, nation_names, supplier_nationkey, table_job
 from ordernest.plans.sqltext import clean, net, ymd
-from ordernest.sources.tables import read_tables
 
 
 def _revenue_per_order(lineitem: DataFrame) -> DataFrame:
@@ -200,30 +199,21 @@ def line_status_summary(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def _job(fn, names):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = read_tables(spark, source_dir, names)
-        return fn(*[t[n] for n in names])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over the tables under ``source_dir``."
-    return run
-
-
-revenue_by_customer_region_year_job = _job(
+revenue_by_customer_region_year_job = table_job(
     revenue_by_customer_region_year, ["dss_order", "dss_lineitem", "dss_customer", "dss_nation", "dss_region"])
-customer_order_summary_job = _job(customer_order_summary, ["dss_order", "dss_lineitem"])
-top_customers_per_nation_job = _job(top_customers_per_nation,
+customer_order_summary_job = table_job(customer_order_summary, ["dss_order", "dss_lineitem"])
+top_customers_per_nation_job = table_job(top_customers_per_nation,
                                     ["dss_order", "dss_lineitem", "dss_customer", "dss_nation"])
-repeat_purchase_gap_job = _job(repeat_purchase_gap, ["dss_order"])
-monthly_cohort_retention_job = _job(monthly_cohort_retention, ["dss_order"])
-trade_flows_by_nation_pair_job = _job(
+repeat_purchase_gap_job = table_job(repeat_purchase_gap, ["dss_order"])
+monthly_cohort_retention_job = table_job(monthly_cohort_retention, ["dss_order"])
+trade_flows_by_nation_pair_job = table_job(
     trade_flows_by_nation_pair, ["dss_order", "dss_lineitem", "dss_customer", "dss_supplier", "dss_nation"])
-supply_margin_by_part_type_job = _job(supply_margin_by_part_type, ["dss_lineitem", "dss_part", "dss_partsupp"])
-cheapest_supplier_per_part_job = _job(cheapest_supplier_per_part, ["dss_partsupp"])
-segment_priority_matrix_job = _job(segment_priority_matrix, ["dss_order", "dss_customer"])
-running_revenue_by_ship_day_job = _job(running_revenue_by_ship_day, ["dss_lineitem"])
-returned_share_by_brand_job = _job(returned_share_by_brand, ["dss_lineitem", "dss_part"])
-line_status_summary_job = _job(line_status_summary, ["dss_lineitem"])
+supply_margin_by_part_type_job = table_job(supply_margin_by_part_type, ["dss_lineitem", "dss_part", "dss_partsupp"])
+cheapest_supplier_per_part_job = table_job(cheapest_supplier_per_part, ["dss_partsupp"])
+segment_priority_matrix_job = table_job(segment_priority_matrix, ["dss_order", "dss_customer"])
+running_revenue_by_ship_day_job = table_job(running_revenue_by_ship_day, ["dss_lineitem"])
+returned_share_by_brand_job = table_job(returned_share_by_brand, ["dss_lineitem", "dss_part"])
+line_status_summary_job = table_job(line_status_summary, ["dss_lineitem"])
 
 
 _CUST_PLACE = """
