@@ -7,6 +7,8 @@ naming a real calendar day, with no surrounding white space.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,19 @@ def parse_date_strict(col: Column | str, label: str | None = None) -> Column:
     )
 
 
+def on_or_after_year_text(col: Column | str, cutoff: dt.date | str) -> Column:
+    """A filter on the raw date text that keeps every valid date on or after
+    ``cutoff`` (and possibly a few earlier ones of the same year).
+
+    Valid text starts with the four year digits, so such dates sort at or
+    after the cutoff's year as text. Unlike a condition on the parsed date,
+    this comparison reaches Parquet and JDBC scans, where statistics skip
+    whole row groups of older data; the exact date condition still follows.
+    """
+    year = (cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(cutoff)).year
+    return as_column(col) >= F.lit(f"{year:04d}")
+
+
 def delivery_delay(commit: Column | str, receipt: Column | str) -> Column:
     """Whole days from receipt to commit date; negative means delivered late."""
     return F.datediff(as_column(commit), as_column(receipt)).cast("long")

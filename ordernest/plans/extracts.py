@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ordernest.functions.casts import format_datetimes as render_datetimes
-from ordernest.functions.dates import parse_date
+from ordernest.functions.dates import on_or_after_year_text, parse_date
 from ordernest.operators.projections import filter_key_since, filter_since
 from ordernest.plans.sqltext import ymd
 from ordernest.sources.tables import read_table
@@ -21,18 +21,25 @@ def _typed_orders(order: DataFrame) -> DataFrame:
 
 
 def orders_since(order: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Order rows dated on or after ``cutoff``, with the order date as a date."""
-    return filter_since(_typed_orders(order), "orderdate", cutoff)
+    """Order rows dated on or after ``cutoff``, with the order date as a date.
+
+    A year filter on the raw text goes to the scan first (see
+    :func:`on_or_after_year_text`), then the exact date filter applies.
+    """
+    recent = order.where(on_or_after_year_text("orderdate", cutoff))
+    return filter_since(_typed_orders(recent), "orderdate", cutoff)
 
 
 def customer_orders_since(order: DataFrame, custkey: int = DEFAULT_CUSTKEY,
                           cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
     """One customer's order rows dated on or after ``cutoff``.
 
-    The key equality reaches the Parquet scan as a pushed filter, so row
-    groups of other customers are skipped by their statistics.
+    The key equality and a year filter on the raw date text reach the
+    Parquet scan as pushed filters, so row groups of other customers and of
+    earlier years are skipped by their statistics.
     """
-    return filter_key_since(_typed_orders(order), "custkey", custkey, "orderdate", cutoff)
+    recent = order.where(on_or_after_year_text("orderdate", cutoff))
+    return filter_key_since(_typed_orders(recent), "custkey", custkey, "orderdate", cutoff)
 
 
 def format_datetimes(events: DataFrame) -> DataFrame:

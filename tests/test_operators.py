@@ -188,3 +188,13 @@ def test_sinks(spark, tmp_dir):
     assert parts == ["orderdate=2024-01-02", "orderdate=2024-01-03"]
     back = spark.read.parquet(os.path.join(tmp_dir, "p")).where("orderdate = '2024-01-03'")
     assert back.count() == 1
+
+
+def test_year_prefilter_keeps_every_later_date(spark):
+    from ordernest.functions.dates import on_or_after_year_text
+    texts = ["2023-12-31", "2024-1-1", "2024-01-01", "2024-3-5", "2025-01-01", "2024-02-30", "bad", None]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    exact = {r.d for r in df.where(parse_date("d") >= F.lit("2024-01-01").cast("date")).collect()}
+    kept = {r.d for r in df.where(on_or_after_year_text("d", "2024-03-01")).collect()}
+    assert {t for t in exact if t >= "2024-03"} <= kept
+    assert exact <= {r.d for r in df.where(on_or_after_year_text("d", "2024-01-01")).collect()}

@@ -56,6 +56,7 @@ def test_line_items_cross_one_exchange_per_key(spark):
 def test_key_filter_reaches_the_scan(spark):
     plan = _plan(extracts.customer_orders_since_job(spark, data_dir("sf0.01")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(custkey,7\)", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(orderdate,2024\)", plan)
 
 
 def test_columns_pruned_at_the_scan(spark):
