@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordernest.functions.dates import delivery_delay, parse_date
@@ -50,6 +50,25 @@ def supplier_nationkey(supplier: DataFrame) -> DataFrame:
     return supplier.groupBy("suppkey").agg(F.min("nationkey").alias("nationkey"))
 
 
+def running_total(df: DataFrame, day: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows with ``day`` at or
+    before the row's, as a two-level prefix sum.
+
+    Rows are summed within each year by a window partitioned by year; each
+    year then adds the total of all earlier years, from a table of one row
+    per year. No window holds more than one year of rows, or more than one
+    row per year.
+    """
+    year = F.year(F.col(day))
+    within = Window.partitionBy(year).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_year = df.groupBy(year.alias("__year")).agg(F.sum(value).alias("__year_total"))
+    before = Window.orderBy("__year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_year.select("__year", F.coalesce(F.sum("__year_total").over(before), F.lit(0)).alias("__offset"))
+    partial = df.withColumn("__within", F.sum(value).over(within)).withColumn("__year", year)
+    out = partial.join(F.broadcast(offsets), "__year")
+    return out.withColumn(name, F.col("__within") + F.col("__offset")).drop("__year", "__within", "__offset")
+
+
 def as_int(flag) -> F.Column:
     return F.col(flag).cast("long") if isinstance(flag, str) else flag.cast("long")
 

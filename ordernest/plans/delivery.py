@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.plans.common import as_int, dated_lines, nation_names, supplier_nationkey, table_job
+from ordernest.plans.common import as_int, dated_lines, nation_names, running_total, supplier_nationkey, table_job
 from ordernest.plans.sqltext import clean, delay, ymd
 
 
@@ -110,9 +110,9 @@ def transit_backlog_by_day(lineitem: DataFrame) -> DataFrame:
     span = dates.agg(F.min("shipdate").alias("lo"), F.max("receiptdate").alias("hi"))
     days = span.where(F.col("lo") < F.col("hi")).select(
         F.explode(F.sequence("lo", F.date_sub("hi", 1))).alias("day"))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.join(deltas, "day", "left").select(
-        "day", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("long").alias("in_transit"))
+    per_day = days.join(deltas, "day", "left").select("day", F.coalesce("delta", F.lit(0)).alias("delta"))
+    backlog = running_total(per_day, "day", "delta", "in_transit")
+    return backlog.select("day", F.col("in_transit").cast("long").alias("in_transit"))
 
 
 def lead_time_by_priority(order: DataFrame, lineitem: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code, net_revenue
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.plans.common import customer_nationkey, dated_lines, nation_names, supplier_nationkey, table_job
+from ordernest.plans.common import (
+    customer_nationkey, dated_lines, nation_names, running_total, supplier_nationkey, table_job,
+)
 from ordernest.plans.sqltext import clean, net, ymd
 
 
@@ -164,13 +166,13 @@ def segment_priority_matrix(order: DataFrame, customer: DataFrame) -> DataFrame:
 def running_revenue_by_ship_day(lineitem: DataFrame) -> DataFrame:
     """Net revenue per ship day and its running total.
 
-    The running total runs over one row per calendar day, so its single
-    ordered window stays small whatever the number of line items.
+    The running total runs over one row per calendar day (see
+    :func:`running_total`), so it stays small whatever the number of line items.
     """
     per_day = dated_lines(lineitem).where(F.col("shipdate").isNotNull()).groupBy(
         F.col("shipdate").alias("ship_day")).agg(F.sum(net_revenue()).alias("day_revenue"))
-    w = Window.orderBy("ship_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.withColumn("cumulative_revenue", F.sum("day_revenue").over(w))
+    return running_total(per_day, "ship_day", "day_revenue", "cumulative_revenue").select(
+        "ship_day", "day_revenue", "cumulative_revenue")
 
 
 def returned_share_by_brand(lineitem: DataFrame, part: DataFrame) -> DataFrame:
