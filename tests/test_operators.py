@@ -198,3 +198,17 @@ def test_year_prefilter_keeps_every_later_date(spark):
     kept = {r.d for r in df.where(on_or_after_year_text("d", "2024-03-01")).collect()}
     assert {t for t in exact if t >= "2024-03"} <= kept
     assert exact <= {r.d for r in df.where(on_or_after_year_text("d", "2024-01-01")).collect()}
+
+
+def test_command_line(spark, tmp_dir):
+    from ordernest.__main__ import main, resolve_job
+    from ordernest.plans import delivery
+    from conftest import data_dir
+    assert resolve_job("delivery.delay_histogram") is delivery.delay_histogram_job
+    out = os.path.join(tmp_dir, "hist")
+    main(["run", "delivery.delay_histogram", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == delivery.delay_histogram_job(spark, data_dir("sf0.001")).count()
+    nested_out = os.path.join(tmp_dir, "nested")
+    main(["load", data_dir("sf0.001"), nested_out])
+    assert spark.read.parquet(nested_out).count() == spark.read.parquet(
+        os.path.join(data_dir("sf0.001"), "dss_order.parquet")).count()
