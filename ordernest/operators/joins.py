@@ -29,14 +29,6 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate for ``df`` from file and table statistics
-    (the measure Spark itself compares with its broadcast threshold). No job
-    runs; an unknown size is reported as very large."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                       max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only if its estimated size is at most
@@ -44,7 +36,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     ``max_rows``; otherwise return it unmarked, to be joined by shuffle (or
     broadcast later by adaptive execution if its measured size is small).
     """
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+    except AttributeError:
+        return df  # no JVM plan to inspect (a remote session): leave it to adaptive execution
     size = int(str(stats.sizeInBytes()))
     rows = stats.rowCount()
     row_count = int(str(rows.get())) if rows.isDefined() else None

@@ -37,8 +37,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     returned unchanged and gains no exchange.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no split count available (a remote session): read as planned
+    if splits >= target:
         return df
     return df.repartition(target)
 
