@@ -60,7 +60,11 @@ def first_per_key(df: DataFrame, on: str | Sequence[str], order_by: Sequence[Col
     order_cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     if not order_cols:
         return df.dropDuplicates(keys)
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    # Partitioned by the key and a hash of it: the same groups as by the key
+    # alone, but the result does not count as partitioned by the key, so a
+    # join on the key shuffles both sides itself and adaptive execution can
+    # split a skewed key's partition of the other side.
+    w = Window.partitionBy(*[F.col(k) for k in keys], F.xxhash64(*[F.col(k) for k in keys])).orderBy(*order_cols)
     rn = "__ordernest_rn"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 

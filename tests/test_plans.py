@@ -64,3 +64,22 @@ def test_columns_pruned_at_the_scan(spark):
     read_schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert read_schemas
     assert all("phone" not in s and "acctbal" not in s and "clerk" not in s for s in read_schemas)
+
+
+def test_dominant_supplier_partition_is_split(spark):
+    """With skew thresholds scaled down to the test data, adaptive execution
+    splits the partition of the supplier that holds a tenth of all lines."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with _conf(spark, **small):
+        df = enrich.items_enriched_job(spark, data_dir("sf0.1"))
+        df.collect()
+        plan = _plan(df)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[suppkey#\d+L\], \[suppkey#\d+L\], LeftOuter", plan), plan
