@@ -2,6 +2,7 @@
 
 from ordernest.operators.conform import conform_schema
 from ordernest.operators.joins import (
+    aggregate_by_key,
     bounded_broadcast,
     cogroup,
     first_per_key,
@@ -12,6 +13,6 @@ from ordernest.operators.joins import (
 from ordernest.operators.projections import filter_key_since, filter_since, project_rename, rebalance
 
 __all__ = [
-    "bounded_broadcast", "cogroup", "conform_schema", "filter_key_since", "filter_since", "first_per_key",
+    "aggregate_by_key", "bounded_broadcast", "cogroup", "conform_schema", "filter_key_since", "filter_since", "first_per_key",
     "left_join_first", "lookup_join", "nest_join", "project_rename", "rebalance",
 ]

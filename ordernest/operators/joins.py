@@ -48,6 +48,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     return df
 
 
+def aggregate_by_key(df: DataFrame, keys: str | Sequence[str], *aggs: Column) -> DataFrame:
+    """``df.groupBy(keys).agg(*aggs)`` (distinct keys when no aggregate is
+    given), partitioned so that a later join on ``keys`` shuffles it again.
+
+    Grouping by the key and a hash of it makes the same groups, but the result
+    does not count as partitioned by the key. A join on the key then shuffles
+    both of its inputs itself, which is what lets adaptive execution split the
+    partition of a hot key on the other side.
+    """
+    cols = [F.col(k) for k in _keys(keys)]
+    grouped = df.groupBy(*cols, F.xxhash64(*cols).alias("__ordernest_h"))
+    out = grouped.agg(*aggs) if aggs else grouped.agg(F.count(F.lit(1)).alias("__ordernest_n")).drop("__ordernest_n")
+    return out.drop("__ordernest_h")
+
+
 def first_per_key(df: DataFrame, on: str | Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
     """One row per key: the first by ``order_by``, by default every non-key
     column ascending with NULLs first, so the choice is deterministic.

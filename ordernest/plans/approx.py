@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code
 from ordernest.functions.dates import month_start, parse_date
+from ordernest.operators.joins import aggregate_by_key
 from ordernest.plans.common import customer_nationkey, dated_lines, nation_names, table_job
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
@@ -35,9 +36,11 @@ def approx_distinct_customers_by_nation_month(order: DataFrame, customer: DataFr
     """Approximate distinct buying customers per customer nation and order month."""
     names = F.broadcast(nation.select("nationkey", F.col("nation_name").alias("nation")))
     cust_nation = customer_nationkey(customer).join(names, "nationkey", "left").select("custkey", "nation")
-    orders = order.where(F.col("custkey").isNotNull()).select(
-        "custkey", month_start(parse_date("orderdate")).alias("month"))
-    j = orders.join(cust_nation, "custkey", "left")
+    # distinct (customer, month) pairs first: a large account reaches the join
+    # as one row per month, and distinct counts do not change
+    pairs = aggregate_by_key(order.where(F.col("custkey").isNotNull()).select(
+        "custkey", month_start(parse_date("orderdate")).alias("month")), ["custkey", "month"])
+    j = pairs.join(cust_nation, "custkey", "left")
     return j.groupBy("nation", "month").agg(
         F.approx_count_distinct("custkey", DISTINCT_RSD).alias("customers"))
 
@@ -58,7 +61,7 @@ def approx_top_suppliers_by_lines(lineitem: DataFrame, k: int = 20) -> DataFrame
 
 def approx_median_order_value_by_segment(order: DataFrame, customer: DataFrame) -> DataFrame:
     """Orders and approximate median order total per cleaned market segment."""
-    segments = customer.groupBy("custkey").agg(F.min(clean_code("mktsegment")).alias("segment"))
+    segments = aggregate_by_key(customer, "custkey", F.min(clean_code("mktsegment")).alias("segment"))
     j = order.select("custkey", "totalprice").join(segments, "custkey", "left")
     return j.groupBy("segment").agg(
         F.count(F.lit(1)).alias("orders"),

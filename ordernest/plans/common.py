@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordernest.functions.dates import delivery_delay, parse_date
-from ordernest.operators.joins import bounded_broadcast
+from ordernest.operators.joins import aggregate_by_key, bounded_broadcast
 from ordernest.plans.geo import nation_geo
 from ordernest.sources.tables import read_tables
 
@@ -41,13 +41,13 @@ def nation_names(nation: DataFrame, region: DataFrame) -> DataFrame:
 def customer_nationkey(customer: DataFrame) -> DataFrame:
     """``custkey, nationkey``: one nation per customer key, the smallest when the
     key's rows disagree (a hash aggregate, combined map-side)."""
-    return customer.groupBy("custkey").agg(F.min("nationkey").alias("nationkey"))
+    return aggregate_by_key(customer, "custkey", F.min("nationkey").alias("nationkey"))
 
 
 def supplier_nationkey(supplier: DataFrame) -> DataFrame:
     """``suppkey, nationkey``: rows sharing a supplier key are copies, so any
     one row per key will do."""
-    return supplier.groupBy("suppkey").agg(F.min("nationkey").alias("nationkey"))
+    return aggregate_by_key(supplier, "suppkey", F.min("nationkey").alias("nationkey"))
 
 
 def running_total(df: DataFrame, day: str, value: str, name: str) -> DataFrame:

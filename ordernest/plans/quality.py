@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import line_charge
 from ordernest.functions.dates import is_valid_date_text, parse_date
+from ordernest.operators.joins import aggregate_by_key
 from ordernest.plans.common import table_job
 from ordernest.plans.sqltext import ymd
 from ordernest.schemas import DATE_COLUMNS
@@ -54,7 +55,8 @@ def flag_known(df: DataFrame, keys_of: DataFrame, on: list[str], flag: str,
     unchanged; a NULL key is never known.
     """
     left_on = left_on or on
-    keys = keys_of.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)]).distinct()
+    keys = aggregate_by_key(keys_of.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)]),
+                            [f"__k{i}" for i in range(len(on))])
     keys = keys.withColumn(_KNOWN + flag, F.lit(True))
     cond = reduce(lambda a, b: a & b, [df[lk] == keys[f"__k{i}"] for i, lk in enumerate(left_on)])
     joined = df.join(keys, cond, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code, net_revenue
 from ordernest.functions.dates import month_start, parse_date
+from ordernest.operators.joins import aggregate_by_key
 from ordernest.plans.common import (
     customer_nationkey, dated_lines, nation_names, running_total, supplier_nationkey, table_job,
 )
@@ -112,7 +113,9 @@ def trade_flows_by_nation_pair(order: DataFrame, lineitem: DataFrame, customer:
     pairs = order.select("orderkey", "custkey").distinct()
     cust_nation = customer_nationkey(customer).join(names, "nationkey", "left").select(
         "custkey", F.col("name").alias("customer_nation"))
-    j = per_order.join(pairs, "orderkey").join(cust_nation, "custkey", "left")
+    per_cust = per_order.join(pairs, "orderkey").groupBy("custkey", "supplier_nation").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    j = per_cust.join(cust_nation, "custkey", "left")
     return j.groupBy("supplier_nation", "customer_nation").agg(
         F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
 
@@ -152,7 +155,7 @@ def cheapest_supplier_per_part(partsupp: DataFrame) -> DataFrame:
 
 def _customer_segment(customer: DataFrame) -> DataFrame:
     """``custkey, segment``: the smallest cleaned non-NULL segment per key."""
-    return customer.groupBy("custkey").agg(F.min(clean_code("mktsegment")).alias("segment"))
+    return aggregate_by_key(customer, "custkey", F.min(clean_code("mktsegment")).alias("segment"))
 
 
 def segment_priority_matrix(order: DataFrame, customer: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from contextlib import contextmanager
 
 from conftest import data_dir
-from ordernest.plans import enrich, extracts, nested
+from ordernest.plans import approx, enrich, extracts, nested
 from ordernest.sources.tables import read_table
 
 
@@ -66,20 +66,33 @@ def test_columns_pruned_at_the_scan(spark):
     assert all("phone" not in s and "acctbal" not in s and "clerk" not in s for s in read_schemas)
 
 
+SMALL_SKEW_THRESHOLDS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "64",
+}
+
+
+def _final_plan(spark, job):
+    with _conf(spark, **SMALL_SKEW_THRESHOLDS):
+        df = job(spark, data_dir("sf0.1"))
+        df.collect()
+        return _plan(df)
+
+
 def test_dominant_supplier_partition_is_split(spark):
     """With skew thresholds scaled down to the test data, adaptive execution
     splits the partition of the supplier that holds a tenth of all lines."""
-    small = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with _conf(spark, **small):
-        df = enrich.items_enriched_job(spark, data_dir("sf0.1"))
-        df.collect()
-        plan = _plan(df)
+    plan = _final_plan(spark, enrich.items_enriched_job)
     assert re.search(r"SortMergeJoin\(skew=true\) \[suppkey#\d+L\], \[suppkey#\d+L\], LeftOuter", plan), plan
+
+
+def test_large_account_partition_is_split(spark):
+    """The customer holding a large share of the orders meets the segment
+    lookup in a split partition, not in one task."""
+    plan = _final_plan(spark, approx.approx_median_order_value_by_segment_job)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[custkey#\d+L\], \[custkey#\d+L\], LeftOuter", plan), plan
