@@ -22,7 +22,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 from ordernest.plans.nested import nested_orders
-from ordernest.session import configure
+from ordernest.session import configure, input_bytes, size_shuffle_partitions
 from ordernest.sinks import write_table
 from ordernest.sources.tables import load_star_schema
 
@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"ordernest-{args.command}").getOrCreate())
+    size_shuffle_partitions(spark, input_bytes(spark, args.source_dir))
     if args.command == "load":
         nested = nested_orders(load_star_schema(spark, args.source_dir))
         write_table(nested, path=args.output, fmt=args.format, partition_by=args.partition_by)

@@ -52,6 +52,38 @@ def build_session(
     return configure(spark)
 
 
+# Bytes of input per shuffle partition the jobs are sized for, and the most
+# partitions a shuffle gets (map tasks x partitions is the number of shuffle
+# blocks, which must stay manageable).
+TARGET_PARTITION_BYTES = 512 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (from the file system, no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def size_shuffle_partitions(spark: SparkSession, total_bytes: int,
+                            target_bytes: int = TARGET_PARTITION_BYTES,
+                            max_partitions: int = MAX_SHUFFLE_PARTITIONS) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so that shuffling ``total_bytes``
+    gives partitions of about ``target_bytes``, at least the cluster's cores
+    and at most ``max_partitions``. Adaptive execution coalesces partitions
+    that turn out small and splits skewed ones, but it never raises the
+    count, so the starting number has to come from the input size: 100 TB
+    gets the cap of 50,000 partitions (about 2 GB of input each, which sorts
+    and aggregates spill). Returns the number set.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, min(max_partitions, -(-total_bytes // target_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

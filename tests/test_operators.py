@@ -212,3 +212,17 @@ def test_command_line(spark, tmp_dir):
     main(["load", data_dir("sf0.001"), nested_out])
     assert spark.read.parquet(nested_out).count() == spark.read.parquet(
         os.path.join(data_dir("sf0.001"), "dss_order.parquet")).count()
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    from conftest import data_dir
+    from ordernest.session import input_bytes, size_shuffle_partitions
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, data_dir("sf0.01"))
+        assert size > 0
+        assert size_shuffle_partitions(spark, 100 * 1024 ** 4) == 50_000
+        assert size_shuffle_partitions(spark, 1024 ** 4) == 2048
+        assert size_shuffle_partitions(spark, size) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
