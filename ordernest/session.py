@@ -21,6 +21,11 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Only replace the partitions a write touches (used by keyed upserts).
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state in RocksDB (off the JVM heap), checkpointed as changelogs.
+    # Applies to streams started from a new checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
