@@ -16,6 +16,7 @@ from ordernest.functions.dates import (
     is_late,
     is_valid_date_text,
     month_start,
+    on_or_after_year_text,
     parse_date,
     parse_date_strict,
 )
@@ -23,5 +24,5 @@ from ordernest.functions.dates import (
 __all__ = [
     "as_column", "cast_floats", "clean_code", "composite_key", "delivery_delay", "format_datetime",
     "format_datetimes", "is_late", "is_valid_date_text", "line_charge", "month_start", "net_revenue",
-    "normal_address", "normal_phone", "parse_date", "parse_date_strict",
+    "normal_address", "normal_phone", "on_or_after_year_text", "parse_date", "parse_date_strict",
 ]

@@ -46,6 +46,13 @@ def flatten_nested_orders(nested: DataFrame) -> DataFrame:
     )
 
 
+def flatten_stored_nested_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Flatten a nested order table already written at ``path``. Only the
+    item fields the flat rows use are read from the Parquet files (nested
+    column pruning), not whole item structs."""
+    return flatten_nested_orders(spark.read.parquet(path))
+
+
 def load_nested_orders(spark: SparkSession, source_dir: str, output: str, fmt: str = "parquet") -> None:
     """The whole load: read the sources, build the nested table and replace
     the table at ``output`` with it."""

@@ -226,3 +226,16 @@ def test_shuffle_partitions_follow_input_size(spark):
         assert size_shuffle_partitions(spark, size) == spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_flatten_stored_table_reads_only_used_fields(spark, tmp_dir):
+    from conftest import data_dir
+    from ordernest.plans.nested import flatten_stored_nested_orders, load_nested_orders
+    path = os.path.join(tmp_dir, "nested")
+    load_nested_orders(spark, data_dir("sf0.001"), path)
+    flat = flatten_stored_nested_orders(spark, path)
+    plan = flat._jdf.queryExecution().executedPlan().toString()
+    assert "supplier_address" not in plan and "product_brand" not in plan
+    direct = flatten_nested_orders(nested_orders({
+        n: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{n}.parquet")) for n in SOURCE_TABLES}))
+    assert flat.exceptAll(direct).count() == 0 and direct.exceptAll(flat).count() == 0
