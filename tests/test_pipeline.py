@@ -80,6 +80,7 @@ def test_geo_fails_on_unknown_nation(spark):
 
 
 def test_orders_enriched_fails_on_bad_date(spark):
+    # made-up rows: one order dated on a day that does not exist
     region = spark.createDataFrame([(0, "AFRICA", "c")], "r_regionkey long, r_name string, r_comment string")
     nation = spark.createDataFrame([(0, "ALGERIA", 0, "c")], "nationkey long, nation_name string, regionkey long, n_comment string")
     customer = spark.createDataFrame([(1, "a", "x", 0, None, None, "B", None)],
