@@ -6,7 +6,10 @@ and merges every micro-batch into a keyed table (see
 :mod:`ordernest.streaming.keyed_table`). Restarting a job with the same
 checkpoint resumes after the last committed batch; a batch that was running
 when the job stopped is replayed, and the idempotent merge makes the replay
-harmless.
+harmless. With ``once=True`` a job processes what has arrived and returns the
+result table; with ``once=False`` it keeps running
+and returns the running ``StreamingQuery``, starting a micro-batch every
+``interval``.
 
 Aggregations run as Spark's stateful streaming aggregation in update mode:
 only the keys a batch changes are emitted and merged. Their state is keyed by
@@ -71,29 +74,32 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(stream: DataFrame, sink, paths: StreamPaths, mode: str, once: bool) -> StreamingQuery:
+def _start(stream: DataFrame, sink, paths: StreamPaths, mode: str, once: bool,
+           interval: str = "1 minute") -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def late_lines_by_receipt_day(spark: SparkSession, folder: str, paths: StreamPaths,
-                              files_per_batch: int = 1, once: bool = True) -> DataFrame | None:
+                              files_per_batch: int = 1, once: bool = True,
+        interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Keep ``receipt_day, lines, late_lines`` up to date as line-item files arrive."""
     lines = read_file_stream(spark, folder, "dss_lineitem", files_per_batch)
     counts = lines.groupBy(parse_date("l_receiptdate").alias("receipt_day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(parse_date("l_commitdate") < parse_date("l_receiptdate"), F.lit(False)).cast("long"))
         .alias("late_lines"))
-    query = _start(counts, lambda df, _: upsert(df, paths.table, ["receipt_day"]), paths, "update", once)
+    query = _start(counts, lambda df, _: upsert(df, paths.table, ["receipt_day"]), paths, "update", once, interval)
     if not once:
-        return None
+        return query
     _run(query)
     return read_keyed_table(spark, paths.table)
 
 
 def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
-                          files_per_batch: int = 1, once: bool = True) -> DataFrame | None:
+                          files_per_batch: int = 1, once: bool = True,
+        interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Keep ``suppkey, lines, late_lines, total_delay`` up to date as line-item files arrive."""
     lines = read_file_stream(spark, folder, "dss_lineitem", files_per_batch).where(F.col("suppkey").isNotNull())
     commit, receipt = parse_date("l_commitdate"), parse_date("l_receiptdate")
@@ -101,28 +107,30 @@ def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(commit < receipt, F.lit(False)).cast("long")).alias("late_lines"),
         F.sum(delivery_delay(commit, receipt)).alias("total_delay"))
-    query = _start(totals, lambda df, _: upsert(df, paths.table, ["suppkey"]), paths, "update", once)
+    query = _start(totals, lambda df, _: upsert(df, paths.table, ["suppkey"]), paths, "update", once, interval)
     if not once:
-        return None
+        return query
     _run(query)
     return read_keyed_table(spark, paths.table)
 
 
 def order_upserts(spark: SparkSession, folder: str, paths: StreamPaths,
-                  files_per_batch: int = 1, once: bool = True) -> DataFrame | None:
+                  files_per_batch: int = 1, once: bool = True,
+        interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Merge streamed order rows into a table keyed by ``orderkey``; a re-sent
     or corrected order replaces the earlier version."""
     orders = read_file_stream(spark, folder, "dss_order", files_per_batch).drop(*LINE_ID)
     typed = orders.withColumn("orderdate", parse_date("orderdate"))
-    query = _start(typed, lambda df, _: upsert(df, paths.table, ["orderkey"]), paths, "append", once)
+    query = _start(typed, lambda df, _: upsert(df, paths.table, ["orderkey"]), paths, "append", once, interval)
     if not once:
-        return None
+        return query
     _run(query)
     return read_keyed_table(spark, paths.table)
 
 
 def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths,
-                            files_per_batch: int = 1, once: bool = True) -> DataFrame | None:
+                            files_per_batch: int = 1, once: bool = True,
+        interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Divert streamed line items whose order has not arrived into a quarantine
     table, and release them when their order arrives later.
 
@@ -157,9 +165,9 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
         write_buckets(merged, paths.table)
         batch.unpersist()
 
-    query = _start(both, merge, paths, "append", once)
+    query = _start(both, merge, paths, "append", once, interval)
     if not once:
-        return None
+        return query
     _run(query)
     table = read_keyed_table(spark, paths.table)
     if table is None:

@@ -113,3 +113,19 @@ def test_quarantine_releases_late_orders(spark, tmp_dir):
                                  jobs.stream_order_upserts_job, jobs.stream_quarantine_orphan_lines_job])
 def test_jobs_over_a_table_folder(spark, job):
     assert job(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_continuous_mode_returns_the_running_query(spark, tmp_dir):
+    source = data_dir("odd")
+    arrive = os.path.join(tmp_dir, "arrive")
+    os.makedirs(arrive)
+    _deliver(_stage(source, tmp_dir, ["dss_lineitem"], parts=2)["dss_lineitem"], arrive)
+    paths = jobs.StreamPaths(checkpoint=os.path.join(tmp_dir, "ck"), table=os.path.join(tmp_dir, "table"))
+    query = jobs.supplier_delay_totals(spark, arrive, paths, once=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    from ordernest.streaming.keyed_table import read_keyed_table
+    assert read_keyed_table(spark, paths.table).count() > 0
