@@ -7,9 +7,8 @@ and merges every micro-batch into a keyed table (see
 checkpoint resumes after the last committed batch; a batch that was running
 when the job stopped is replayed, and the idempotent merge makes the replay
 harmless. With ``once=True`` a job processes what has arrived and returns the
-result table; with ``once=False`` it keeps running
-and returns the running ``StreamingQuery``, starting a micro-batch every
-``interval``.
+result table; with ``once=False`` it keeps running, starting a micro-batch
+every ``interval``, and returns the running ``StreamingQuery``.
 
 Aggregations run as Spark's stateful streaming aggregation in update mode:
 only the keys a batch changes are emitted and merged. Their state is keyed by
