@@ -5,6 +5,7 @@ from ordernest.operators.joins import (
     aggregate_by_key,
     bounded_broadcast,
     cogroup,
+    fits_broadcast,
     first_per_key,
     left_join_first,
     lookup_join,
@@ -14,5 +15,6 @@ from ordernest.operators.projections import filter_key_since, filter_since, proj
 
 __all__ = [
     "aggregate_by_key", "bounded_broadcast", "cogroup", "conform_schema", "filter_key_since", "filter_since", "first_per_key",
+    "fits_broadcast",
     "left_join_first", "lookup_join", "nest_join", "project_rename", "rebalance",
 ]

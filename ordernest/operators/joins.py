@@ -29,23 +29,27 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                      max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only if its estimated size is at most
-    ``max_bytes`` and its estimated row count (when known) at most
-    ``max_rows``; otherwise return it unmarked, to be joined by shuffle (or
-    broadcast later by adaptive execution if its measured size is small).
-    """
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """Whether Catalyst's size estimate for ``df`` (from file statistics, no
+    job) is at most ``max_bytes`` and its row estimate, when known, at most
+    ``max_rows``."""
     try:
         stats = df._jdf.queryExecution().optimizedPlan().stats()
     except AttributeError:
-        return df  # no JVM plan to inspect (a remote session): leave it to adaptive execution
+        return False  # no JVM plan to inspect (a remote session): leave it to adaptive execution
     size = int(str(stats.sizeInBytes()))
     rows = stats.rowCount()
     row_count = int(str(rows.get())) if rows.isDefined() else None
-    if size <= max_bytes and (row_count is None or row_count <= max_rows):
-        return F.broadcast(df)
-    return df
+    return size <= max_bytes and (row_count is None or row_count <= max_rows)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if :func:`fits_broadcast`; otherwise
+    return it unmarked, to be joined by shuffle (or broadcast later by
+    adaptive execution if its measured size is small)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def aggregate_by_key(df: DataFrame, keys: str | Sequence[str], *aggs: Column) -> DataFrame:
@@ -106,7 +110,7 @@ def lookup_join(
 
     ``on`` names the key columns of ``df``; ``dim_on`` those of ``dim`` (default
     the same names). The lookup table is cut to one row per key and broadcast
-    when it has at most ``max_broadcast_rows`` rows. A row whose key is NULL or
+    when its size estimate allows (:func:`fits_broadcast`). A row whose key is NULL or
     absent from the table fails the job when ``on_missing="error"``; with
     ``on_missing="null"`` it gets NULLs. The key columns of ``df`` are kept and
     one output row is produced per input row.
@@ -124,8 +128,14 @@ def lookup_join(
         *[F.col(k).alias(r) for k, r in zip(right_keys, renamed)],
         *[F.col(v).alias(f"__ordernest_v{i}") for i, v in enumerate(values)],
     )
+    small = fits_broadcast(table, max_broadcast_rows)
+    if small:
+        # a table that will be broadcast anyway is cut to one row per key in a
+        # single partition, without a shuffle
+        table = table.coalesce(1)
     table = first_per_key(table, renamed).withColumn(_MATCH, F.lit(True))
-    table = bounded_broadcast(table, max_broadcast_rows)
+    if small:
+        table = F.broadcast(table)
     cond = None
     for lk, rk in zip(left_keys, renamed):
         term = df[lk] == table[rk]
