@@ -54,3 +54,31 @@ def test_join_laws(spark, left, right, parts):
     assert sizes == l_df.join(r_df, "k").count()
     again = nest_join(l_df.repartition(1), r_df.repartition(3), "k", "items")
     assert _rows(nested) == _rows(again)
+
+
+texts = st.lists(
+    st.tuples(st.integers(1000, 9999), st.integers(0, 13), st.integers(0, 32), st.booleans(), st.booleans()),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(parts=texts)
+def test_date_text_parsing_matches_the_calendar(spark, parts):
+    import datetime as dt
+
+    from ordernest.functions.dates import parse_date
+
+    def text(y, m, d, pad_m, pad_d):
+        month = f"{m:02d}" if pad_m else str(m)
+        day = f"{d:02d}" if pad_d else str(d)
+        return f"{y}-{month}-{day}"
+
+    def expected(y, m, d):
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    rows = [(text(*p),) for p in parts]
+    got = [r.d for r in spark.createDataFrame(rows, "s string").select(parse_date("s").alias("d")).collect()]
+    assert got == [expected(y, m, d) for y, m, d, _, _ in parts]
