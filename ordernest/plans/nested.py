@@ -64,6 +64,9 @@ def nested_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flatten_nested_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the nested table from the sources and flatten it. Once the
+    nested table is written, :func:`flatten_stored_nested_orders` reads only
+    the fields it needs instead of rebuilding it."""
     return flatten_nested_orders(nested_orders_job(spark, source_dir))
 
 
