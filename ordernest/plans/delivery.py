@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordernest.functions.columns import clean_code
+from ordernest.functions.columns import clean_code, net_revenue
 from ordernest.functions.dates import month_start, parse_date
 from ordernest.plans.common import as_int, dated_lines, nation_names, running_total, supplier_nationkey, table_job
-from ordernest.plans.sqltext import clean, delay, ymd
+from ordernest.plans.sqltext import clean, delay, net, ymd
 
 
 def _supplier_places(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
@@ -166,6 +166,17 @@ def delay_histogram(lineitem: DataFrame) -> DataFrame:
     return dated_lines(lineitem).groupBy("delay").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def supplier_weekly_shipments(lineitem: DataFrame) -> DataFrame:
+    """Per supplier and ship week (starting Monday): lines, quantity and net
+    revenue shipped, and the lines that arrived late - the weekly load each
+    supplier puts on the carriers. Aggregated map-side, so a dominant
+    supplier's weeks are combined before the shuffle."""
+    lines = dated_lines(lineitem).where(F.col("suppkey").isNotNull() & F.col("shipdate").isNotNull())
+    return lines.groupBy("suppkey", F.date_trunc("week", "shipdate").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("l_quantity").alias("quantity"),
+        F.sum(net_revenue()).alias("revenue"), F.sum(as_int("late")).alias("late_lines"))
+
+
 late_share_by_supplier_region_job = table_job(late_share_by_supplier_region,
                                          ["dss_lineitem", "dss_supplier", "dss_nation", "dss_region"])
 on_time_orders_by_month_job = table_job(on_time_orders_by_month, ["dss_order", "dss_lineitem"])
@@ -177,6 +188,7 @@ lead_time_by_priority_job = table_job(lead_time_by_priority, ["dss_order", "dss_
 late_lines_rollup_job = table_job(late_lines_rollup, ["dss_lineitem", "dss_supplier", "dss_nation", "dss_region"])
 top_late_parts_job = table_job(top_late_parts, ["dss_lineitem"])
 delay_histogram_job = table_job(delay_histogram, ["dss_lineitem"])
+supplier_weekly_shipments_job = table_job(supplier_weekly_shipments, ["dss_lineitem"])
 
 
 _LATE = f"(CASE WHEN {ymd('l_commitdate')} < {ymd('l_receiptdate')} THEN 1 ELSE 0 END)"
@@ -272,6 +284,13 @@ FROM (SELECT partkey, count(*) AS late_lines FROM dss_lineitem
 QUALIFY rank <= 10
 """
 
+SUPPLIER_WEEKLY_SHIPMENTS_SQL = f"""
+SELECT suppkey, CAST(date_trunc('week', {ymd('l_shipdate')}) AS DATE) AS week, count(*) AS lines,
+       sum(l_quantity) AS quantity, sum({net()}) AS revenue, sum({_LATE}) AS late_lines
+FROM dss_lineitem WHERE suppkey IS NOT NULL AND {ymd('l_shipdate')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
 DELAY_HISTOGRAM_SQL = f"""
 SELECT {delay()} AS delay, count(*) AS lines FROM dss_lineitem GROUP BY 1
 """

@@ -23,6 +23,7 @@ CASES = {
     "late_lines_rollup": (delivery.late_lines_rollup_job, delivery.LATE_LINES_ROLLUP_SQL),
     "top_late_parts": (delivery.top_late_parts_job, delivery.TOP_LATE_PARTS_SQL),
     "delay_histogram": (delivery.delay_histogram_job, delivery.DELAY_HISTOGRAM_SQL),
+    "supplier_weekly_shipments": (delivery.supplier_weekly_shipments_job, delivery.SUPPLIER_WEEKLY_SHIPMENTS_SQL),
     "revenue_by_customer_region_year": (sales.revenue_by_customer_region_year_job,
                                         sales.REVENUE_BY_CUSTOMER_REGION_YEAR_SQL),
     "customer_order_summary": (sales.customer_order_summary_job, sales.CUSTOMER_ORDER_SUMMARY_SQL),
