@@ -169,8 +169,14 @@ def unmatched_line_references(lineitem: DataFrame, part: DataFrame, supplier: Da
 
 
 def repeated_line_numbers(lineitem: DataFrame) -> DataFrame:
-    """(orderkey, l_linenumber) pairs carried by several rows: copies and distinct versions."""
-    versions = lineitem.groupBy(*lineitem.columns).agg(F.count(F.lit(1)).alias("n"))
+    """(orderkey, l_linenumber) pairs carried by several rows: copies and distinct versions.
+
+    Rows are clustered by the pair once; counting versions (all columns) and
+    then pairs both run inside that partitioning, instead of a second shuffle
+    of nearly every row.
+    """
+    clustered = lineitem.repartition("orderkey", "l_linenumber")
+    versions = clustered.groupBy(*lineitem.columns).agg(F.count(F.lit(1)).alias("n"))
     per_pair = versions.groupBy("orderkey", "l_linenumber").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return per_pair.where(F.col("copies") > 1)
@@ -186,7 +192,8 @@ def conflicting_dimension_keys(customer: DataFrame, supplier: DataFrame, part: D
     """Keys of customers, suppliers, parts and orders arriving in several differing versions."""
     def conflicts(df: DataFrame, table: str) -> DataFrame:
         key = df.columns[0]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # clustered by key once: versions and keys are both counted within it
+        versions = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"))
         return per_key.where(F.col("versions") > 1).select(
             F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "versions", "rows")
