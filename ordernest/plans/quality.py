@@ -208,15 +208,19 @@ TOTAL_TOLERANCE = 0.01
 
 def order_total_mismatch(order: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Distinct order rows whose total differs from the sum of their distinct
-    lines' charges by more than a cent (or whose sum is unknown)."""
-    lines = lineitem.select("orderkey", "partkey", "suppkey", "l_linenumber", "l_quantity", "l_extendedprice",
+    lines' charges by more than a cent (or whose sum is unknown).
+
+    Orders and lines are each clustered by order key once; the distinct rows,
+    the per-order sums and the join all run inside that partitioning.
+    """
+    lines = lineitem.repartition("orderkey").select("orderkey", "partkey", "suppkey", "l_linenumber", "l_quantity", "l_extendedprice",
                             "l_discount", "l_tax", "l_returnflag", "l_linestatus", "l_shipdate",
                             "l_commitdate", "l_receiptdate", "l_shipinstruct", "l_shipmode", "l_comment").distinct()
     charge = line_charge()
     sums = lines.groupBy("orderkey").agg(
         F.sum(charge).alias("s"),
         F.max((F.col("l_discount").isNull() | F.col("l_tax").isNull()).cast("int")).alias("unknown"))
-    orders = order.distinct().select("orderkey", "totalprice")
+    orders = order.repartition("orderkey").distinct().select("orderkey", "totalprice")
     j = orders.join(sums, "orderkey", "left")
     line_total = (F.when(F.col("unknown") == 1, F.lit(None).cast("double"))
                   .otherwise(F.round(F.coalesce(F.col("s"), F.lit(0.0)), 2)))
@@ -232,7 +236,7 @@ def order_status_mismatch(order: DataFrame, lineitem: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum((F.col("l_linestatus") == "F").cast("long")).alias("f"),
         F.sum((F.col("l_linestatus") == "O").cast("long")).alias("o"))
-    j = order.distinct().select("orderkey", "orderstatus").join(per_order, "orderkey", "left")
+    j = order.repartition("orderkey").distinct().select("orderkey", "orderstatus").join(per_order, "orderkey", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0))
     expected = (F.when(lines == 0, "O").when(F.col("f") == lines, "F").when(F.col("o") == lines, "O")
                 .otherwise("P"))
