@@ -79,10 +79,10 @@ def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     nation, customer, supplier = tables["dss_nation"], tables["dss_customer"], tables["dss_supplier"]
     part, partsupp, order, lineitem = tables["dss_part"], tables["dss_partsupp"], tables["dss_order"], tables["dss_lineitem"]
 
-    def counted(df, table, extra: dict[str, Column]) -> DataFrame:
+    def counted(df, table, extra: dict[str, Column], keyed: DataFrame | None = None) -> DataFrame:
         keys = TABLE_KEYS[table]
         # rows whose key occurs more than once: the sum of the counts of such keys
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        per_key = (keyed if keyed is not None else df).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         repeated = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
                                .alias("bad_rows")).select(F.lit(table).alias("table_name"),
                                                           F.lit("repeated_key").alias("rule"), "bad_rows")
@@ -110,14 +110,17 @@ def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
             "bad_date": F.sum(_bad_dates("dss_order").cast("long")),
         }),
     ]
-    li = flag_known(lineitem, order, ["orderkey"], "order_ok")
+    # line items clustered by order key once: the repeated-key count and the
+    # orphan check both run inside that partitioning
+    clustered = lineitem.repartition("orderkey")
+    li = flag_known(clustered, order, ["orderkey"], "order_ok")
     li = flag_known(li, part, ["partkey"], "part_ok")
     li = flag_known(li, partsupp, ["partkey", "suppkey"], "offer_ok")
     li = flag_known(li, supplier, ["suppkey"], "supp_ok")
     parts.append(counted(li, "dss_lineitem", {
         "orphan": miss("order_ok"), "unknown_part": miss("part_ok"), "unknown_supplier": miss("supp_ok"),
         "unknown_partsupp": miss("offer_ok"), "bad_date": F.sum(_bad_dates("dss_lineitem").cast("long")),
-    }))
+    }, keyed=clustered))
     return reduce(DataFrame.unionByName, parts)
 
 
