@@ -4,10 +4,7 @@ Two customer rows are linked when they share a key, a normalised phone number
 or a normalised address. Rather than pairing every two rows of a shared
 phone or address (quadratic in the group), each row is linked to the smallest
 key holding the same value - a star with the same connected component. The
-components are then found by iterated label propagation with pointer
-jumping: every key takes the smallest label among its neighbours and its
-label's label, until no label changes. Each round is a few joins and
-aggregates and is checkpointed, so the plan does not grow with the rounds.
+components of these links are the groups.
 """
 
 from __future__ import annotations
@@ -16,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordernest.functions.columns import normal_address, normal_phone
+from ordernest.operators.components import connected_components
 from ordernest.operators.joins import aggregate_by_key
 from ordernest.sources.tables import read_table
 
-MAX_ROUNDS = 100
-
 
 def _star_edges(attrs: DataFrame, value: str) -> DataFrame:
     """``src, dst`` linking each key to the smallest key with the same value."""
@@ -31,45 +27,19 @@ def _star_edges(attrs: DataFrame, value: str) -> DataFrame:
 
 
 def link_edges(customer: DataFrame) -> DataFrame:
-    """Undirected links (both directions) between distinct customer keys."""
+    """``src, dst`` links between distinct customer keys, each at least once."""
     attrs = customer.where(F.col("custkey").isNotNull()).select(
         "custkey", normal_phone("phone").alias("phone_n"), normal_address("customer_addres").alias("addr_n"))
-    star = _star_edges(attrs, "phone_n").unionByName(_star_edges(attrs, "addr_n"))
-    both = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return aggregate_by_key(both, ["src", "dst"])
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, label``: the smallest node of each node's connected component.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` in both
-    directions. Every per-key table is built with :func:`aggregate_by_key`, so
-    each join shuffles both inputs on its key: the centre of a large star, or
-    the label of a giant component, is then a skewed partition that adaptive
-    execution splits, not one task.
-    """
-    labels = aggregate_by_key(nodes, "node", F.min("node").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        step = aggregate_by_key(labels.unionByName(offered), "node", F.min("label").alias("label"))
-        parents = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", F.col("label"))).alias("label"))
-        compared = jumped.join(labels.withColumnRenamed("label", "old"), "node").checkpoint(eager=True)
-        changed = compared.where(F.col("label") != F.col("old")).count()
-        labels = aggregate_by_key(compared, "node", F.min("label").alias("label")).checkpoint(eager=True)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return _star_edges(attrs, "phone_n").unionByName(_star_edges(attrs, "addr_n"))
 
 
 def customer_duplicate_groups(customer: DataFrame) -> DataFrame:
     """Per distinct customer key: ``group_key`` (the smallest key of its
     component) and ``group_size`` (distinct keys in the component)."""
-    nodes = customer.where(F.col("custkey").isNotNull()).select(F.col("custkey").alias("node"))
-    labels = connected_components(nodes, link_edges(customer))
+    keys = aggregate_by_key(customer.where(F.col("custkey").isNotNull()), "custkey")
+    linked = connected_components(link_edges(customer))
+    labels = keys.join(linked, F.col("custkey") == F.col("node"), "left").select(
+        F.col("custkey").alias("node"), F.coalesce("label", "custkey").alias("label"))
     sizes = aggregate_by_key(labels, "label", F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("custkey"), F.col("label").alias("group_key"), "group_size")

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, sql_frame
+from table_checks import data_dir, sql_frame
 from ordernest.plans import approx
 from ordernest.plans.sqltext import clean, delay, ymd
 

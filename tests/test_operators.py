@@ -203,7 +203,7 @@ def test_year_prefilter_keeps_every_later_date(spark):
 def test_command_line(spark, tmp_dir):
     from ordernest.__main__ import main, resolve_job
     from ordernest.plans import delivery
-    from conftest import data_dir
+    from table_checks import data_dir
     assert resolve_job("delivery.delay_histogram") is delivery.delay_histogram_job
     out = os.path.join(tmp_dir, "hist")
     main(["run", "delivery.delay_histogram", data_dir("sf0.001"), out])
@@ -215,7 +215,7 @@ def test_command_line(spark, tmp_dir):
 
 
 def test_shuffle_partitions_follow_input_size(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from ordernest.session import input_bytes, size_shuffle_partitions
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
@@ -229,7 +229,7 @@ def test_shuffle_partitions_follow_input_size(spark):
 
 
 def test_flatten_stored_table_reads_only_used_fields(spark, tmp_dir):
-    from conftest import data_dir
+    from table_checks import data_dir
     from ordernest.plans.nested import flatten_stored_nested_orders, load_nested_orders
     path = os.path.join(tmp_dir, "nested")
     load_nested_orders(spark, data_dir("sf0.001"), path)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir, sql_frame
+from table_checks import data_dir, sql_frame
 from ordernest.plans import forecast, matching, sentiment
 
 

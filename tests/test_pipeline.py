@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from ordernest.plans import enrich, geo, nested
 
 SOURCES = ["sf0.01", "odd"]

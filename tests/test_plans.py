@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 from contextlib import contextmanager
 
-from conftest import data_dir
+from table_checks import data_dir
 from ordernest.plans import approx, enrich, extracts, nested
 from ordernest.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from ordernest.plans import delivery, extracts, quality, sales
 
 CASES = {

@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_matches_sql, data_dir, sql_frame
+from table_checks import assert_matches_sql, data_dir, sql_frame
 from ordernest.plans.sqltext import ymd
 from ordernest.streaming import jobs
 
