@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordernest.operators.joins import aggregate_by_key
+from ordernest.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,26 +16,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node takes the smallest label among its neighbours and its label's
     own label (pointer jumping), until no label changes, however many rounds
     that takes; the number of rounds grows with the logarithm of the longest
-    path. Each round is written to the checkpoint folder, so the plan does not
-    grow and a lost executor costs one round. Per-key tables are built with
-    :func:`aggregate_by_key`, so each join shuffles both inputs on its key: the
-    centre of a large star, or the label of a giant component, is then a
-    skewed partition that adaptive execution splits, not one task.
+    path. Each round is one job that writes the labels to the checkpoint
+    folder, so the plan does not grow and a lost executor costs one round.
+    Per-key tables are built with :func:`aggregate_by_key`, so each join
+    shuffles both inputs on its key: the centre of a large star, or the label
+    of a giant component, is then a skewed partition that adaptive execution
+    splits, not one task.
     """
     edges = edges.where(F.col("src") != F.col("dst"))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = aggregate_by_key(both, ["src", "dst"]).checkpoint(eager=True)
+    both = stored(aggregate_by_key(both, ["src", "dst"]), "edges")
     labels = aggregate_by_key(both, "src", F.min(F.least("src", "dst")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint(eager=True)
+    labels = stored(labels, "labels")
     while True:
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
-        old = labels.select("node", "label", F.col("label").alias("old"))
-        step = aggregate_by_key(old.unionByName(offered.withColumn("old", F.lit(None).cast("long"))), "node",
-                                F.min("label").alias("label"), F.max("old").alias("old"))
-        parents = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "label", F.lit(None).cast("long").alias("old"))
+        step = aggregate_by_key(labels.select("node", "label", F.col("label").alias("old")).unionByName(offered),
+                                "node", F.min("label").alias("label"), F.max("old").alias("old"))
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = step.join(parents, "label", "left").select(
             "node", F.least("label", F.coalesce("grand", F.col("label"))).alias("label"), "old")
-        jumped = jumped.checkpoint(eager=True)
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+        seen = Observation()
+        moved = jumped.observe(seen, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+        labels = stored(moved.drop("old"), "labels")
+        if not seen.get["changed"]:
             return labels

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs are planned for. All of them can be changed on a
 # live session, so a job can apply them to a session it did not create.
@@ -111,3 +111,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the checkpoint folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/ordernest/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Like ``checkpoint()`` it cuts the lineage and survives lost executors, but
+    it computes ``df`` in one job and later reads fetch only the columns they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
