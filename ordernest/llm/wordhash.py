@@ -52,14 +52,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cache["up"], _cache["down"]
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, ends)``: the word hashes of all texts in order, and for each
-    text the index after its last word. A-Z count as a-z."""
+def _words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     raw = (b" ".join(texts) + b" ").lower()
     buf = np.frombuffer(raw, dtype=np.uint8)
-    space = _IS_SPACE[buf]
     gap = np.empty(len(buf) + 1, dtype=bool)
-    gap[0], gap[1:] = True, space
+    gap[0], gap[1:] = True, _IS_SPACE[buf]
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, stops = edges[0::2], edges[1::2]
     up, down = _power_tables(len(buf))
@@ -67,7 +64,21 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum(_LETTERS[buf] * up[: len(buf)], out=total[1:])
     hashes = mix((total[stops] - total[starts]) * down[starts])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return hashes, np.searchsorted(starts, text_ends)
+    return raw, hashes, np.searchsorted(starts, text_ends), starts, stops
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, ends)``: the word hashes of all texts in order, and for each
+    text the index after its last word. A-Z count as a-z."""
+    return _words(texts)[1:3]
+
+
+def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, with the words themselves as byte strings."""
+    raw, hashes, ends, _, _ = _words(texts)
+    words = np.empty(len(hashes), dtype=object)
+    words[:] = raw.split()
+    return hashes, ends, words
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
