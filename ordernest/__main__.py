@@ -1,6 +1,6 @@
 """Command line.
 
-    python -m ordernest load SOURCE_DIR OUTPUT [--format parquet] [--partition-by orderdate]
+    python -m ordernest load SOURCE_DIR OUTPUT [--format parquet] [--partition-by orderdate] [--source-format csv]
     python -m ordernest run delivery.late_share_by_supplier_region SOURCE_DIR OUTPUT
 
 On a cluster, ship the package and submit this file:
@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from ordernest.plans.nested import nested_orders
 from ordernest.session import configure, input_bytes, size_shuffle_partitions
-from ordernest.sinks import write_table
+from ordernest.sinks import write_partitioned, write_table
 from ordernest.sources.tables import load_star_schema
 
 
@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("output")
     load.add_argument("--format", default="parquet")
     load.add_argument("--partition-by", nargs="*", default=None)
+    load.add_argument("--source-format", default="parquet", choices=["parquet", "csv", "staged"])
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("source_dir")
@@ -61,8 +62,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName(f"ordernest-{args.command}").getOrCreate())
     size_shuffle_partitions(spark, input_bytes(spark, args.source_dir))
     if args.command == "load":
-        nested = nested_orders(load_star_schema(spark, args.source_dir))
-        write_table(nested, path=args.output, fmt=args.format, partition_by=args.partition_by)
+        nested = nested_orders(load_star_schema(spark, args.source_dir, args.source_format))
+        if args.partition_by:
+            write_partitioned(nested, args.output, args.partition_by, args.format)
+        else:
+            write_table(nested, path=args.output, fmt=args.format)
     else:
         write_table(resolve_job(args.job)(spark, args.source_dir), path=args.output, fmt=args.format)
 

@@ -12,7 +12,7 @@ def as_column(col: Column | str) -> Column:
 
 def clean_code(col: Column | str) -> Column:
     """A code with surrounding white space removed and upper-cased (NULL kept)."""
-    return F.upper(F.trim(as_column(col)))
+    return F.upper(F.btrim(as_column(col), F.lit(" \t\n\r\f\v")))
 
 
 def composite_key(*cols: Column | str, sep: str = "|") -> Column:
@@ -46,7 +46,7 @@ def normal_phone(col: Column | str) -> Column:
 
 
 def normal_address(col: Column | str) -> Column:
-    """Address trimmed, white-space runs collapsed to one space, case-folded;
-    empty gives NULL."""
-    text = F.lower(F.trim(F.regexp_replace(as_column(col), r"\s+", " ")))
-    return F.when(F.length(text) > 0, text)
+    """Address trimmed, white-space runs collapsed to one space, case-folded
+    (all forms of a letter become one, and a sharp s becomes ``ss``)."""
+    text = F.trim(F.regexp_replace(as_column(col), r"\s+", " "))
+    return F.replace(F.lower(F.upper(text)), F.lit("ß"), F.lit("ss"))

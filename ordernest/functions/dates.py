@@ -18,8 +18,6 @@ from ordernest.functions.columns import as_column
 DATE_TEXT_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # Spark datetime pattern accepting one- or two-digit month and day.
 DATE_TEXT_PATTERN = "yyyy-M-d"
-# Rendering of datetimes for the warehouse loader: microseconds, 24-hour clock.
-DATETIME_TEXT_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def is_valid_date_text(col: Column | str) -> Column:
@@ -77,5 +75,11 @@ def month_start(col: Column | str) -> Column:
 
 
 def format_datetime(col: Column | str) -> Column:
-    """Render a timestamp as ``YYYY-MM-DD HH:MM:SS.ffffff`` (NULL stays NULL)."""
-    return F.date_format(as_column(col), DATETIME_TEXT_PATTERN)
+    """Render a timestamp as ``YYYY-MM-DD HH:MM:SS.ffffff`` (NULL stays NULL).
+
+    The text comes from a cast, which keeps the wall-clock value of a timestamp
+    without a zone; date formatting would read it in the session's zone, where
+    a clock change may skip it. The cast drops trailing zeros, put back here.
+    """
+    text = as_column(col).cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")

@@ -141,14 +141,15 @@ def lookup_join(
         term = df[lk] == table[rk]
         cond = term if cond is None else cond & term
     joined = df.join(table, cond, "left")
-    outputs = {}
-    for i, n in enumerate(names):
-        v = F.col(f"__ordernest_v{i}")
-        if on_missing == "error":
-            missing_key = F.concat_ws(",", *[F.coalesce(df[k].cast("string"), F.lit("NULL")) for k in left_keys])
-            v = F.when(F.col(_MATCH).isNull(), F.raise_error(
-                F.concat(F.lit(f"lookup of {n}: no entry for key "), missing_key))).otherwise(v)
-        outputs[n] = v
+    outputs = {n: F.col(f"__ordernest_v{i}") for i, n in enumerate(names)}
+    if on_missing == "error":
+        missing_key = F.concat_ws(",", *[F.coalesce(df[k].cast("string"), F.lit("NULL")) for k in left_keys])
+        miss = F.when(F.col(_MATCH).isNull(), F.raise_error(
+            F.concat(F.lit(f"lookup of {', '.join(names)}: no entry for key "), missing_key)))
+        # as a filter the check runs even if no looked-up column is read; in the
+        # values it survives a later filter on them, which may come first
+        joined = joined.where(miss.otherwise(F.lit(True)))
+        outputs = {n: miss.otherwise(v) for n, v in outputs.items()}
     kept = [df[c] for c in df.columns if c not in names]
     return joined.select(*kept, *[col.alias(n) for n, col in outputs.items()])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.operators.joins import aggregate_by_key
+from ordernest.operators.joins import aggregate_by_key, bounded_broadcast
 from ordernest.plans.common import customer_nationkey, dated_lines, nation_names, table_job
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
@@ -34,7 +34,7 @@ def approx_delay_quantiles_by_shipmode(lineitem: DataFrame) -> DataFrame:
 
 def approx_distinct_customers_by_nation_month(order: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Approximate distinct buying customers per customer nation and order month."""
-    names = F.broadcast(nation.select("nationkey", F.col("nation_name").alias("nation")))
+    names = bounded_broadcast(nation.select("nationkey", F.col("nation_name").alias("nation")))
     cust_nation = customer_nationkey(customer).join(names, "nationkey", "left").select("custkey", "nation")
     # distinct (customer, month) pairs first: a large account reaches the join
     # as one row per month, and distinct counts do not change

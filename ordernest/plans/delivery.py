@@ -16,6 +16,7 @@ from ordernest.functions.columns import clean_code, net_revenue
 from ordernest.functions.dates import month_start, parse_date
 from ordernest.plans.common import as_int, dated_lines, nation_names, running_total, supplier_nationkey, table_job
 from ordernest.plans.sqltext import clean, delay, net, ymd
+from ordernest.session import stored
 
 
 def _supplier_places(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
@@ -100,11 +101,12 @@ def transit_backlog_by_day(lineitem: DataFrame) -> DataFrame:
     per-day sums are small (one row per calendar day) and a running total over
     the day sequence gives the backlog. Nothing is expanded per line and day.
     """
-    dates = dated_lines(lineitem).select("shipdate", "receiptdate")
+    dates = dated_lines(lineitem).groupBy("shipdate", "receiptdate").agg(F.count(F.lit(1)).alias("n"))
+    dates = stored(dates, "transit_dates")  # small, and read several times below
     moving = dates.where(F.col("shipdate") < F.col("receiptdate"))
     deltas = (
-        moving.select(F.col("shipdate").alias("day"), F.lit(1).alias("delta"))
-        .unionByName(moving.select(F.col("receiptdate").alias("day"), F.lit(-1).alias("delta")))
+        moving.select(F.col("shipdate").alias("day"), F.col("n").alias("delta"))
+        .unionByName(moving.select(F.col("receiptdate").alias("day"), (-F.col("n")).alias("delta")))
         .groupBy("day").agg(F.sum("delta").alias("delta"))
     )
     span = dates.agg(F.min("shipdate").alias("lo"), F.max("receiptdate").alias("hi"))

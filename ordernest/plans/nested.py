@@ -63,11 +63,21 @@ def nested_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return nested_orders(load_star_schema(spark, source_dir))
 
 
+def order_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of :func:`flatten_nested_orders` straight from the source tables:
+    orders joined to the few line fields used, without building any array."""
+    orders = orders_enriched(tables["dss_order"], tables["dss_customer"], tables["dss_nation"],
+                             tables["dss_region"])
+    items = items_enriched(tables["dss_lineitem"], tables["dss_part"], tables["dss_supplier"],
+                           tables["dss_nation"], tables["dss_region"], tables["dss_partsupp"])
+    fields = items.select("orderkey", "linenumber", "quantity", "delay", "product_name", "supplier_region", "availqty")
+    return orders.select("orderkey", "orderdate", "customer_region").join(fields, "orderkey", "left")
+
+
 def flatten_nested_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the nested table from the sources and flatten it. Once the
-    nested table is written, :func:`flatten_stored_nested_orders` reads only
-    the fields it needs instead of rebuilding it."""
-    return flatten_nested_orders(nested_orders_job(spark, source_dir))
+    """One row per order line from the source tables. Where the nested table is
+    already written, :func:`flatten_stored_nested_orders` reads it instead."""
+    return order_lines(load_star_schema(spark, source_dir))
 
 
 FLATTEN_NESTED_ORDERS_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordernest.functions.columns import clean_code, net_revenue
 from ordernest.functions.dates import month_start, parse_date
-from ordernest.operators.joins import aggregate_by_key
+from ordernest.operators.joins import aggregate_by_key, bounded_broadcast
 from ordernest.plans.common import (
     customer_nationkey, dated_lines, nation_names, running_total, supplier_nationkey, table_job,
 )
@@ -68,7 +68,7 @@ def top_customers_per_nation(order: DataFrame, lineitem: DataFrame, customer: Da
     pairs = order.where(F.col("custkey").isNotNull()).select("custkey", "orderkey").distinct()
     per_order = lineitem.groupBy("orderkey").agg(F.sum(net_revenue()).alias("revenue"))
     per_cust = pairs.join(per_order, "orderkey").groupBy("custkey").agg(F.sum("revenue").alias("revenue"))
-    names = F.broadcast(nation.select("nationkey", F.col("nation_name").alias("nation")))
+    names = bounded_broadcast(nation.select("nationkey", F.col("nation_name").alias("nation")))
     known = per_cust.join(customer_nationkey(customer), "custkey").join(names, "nationkey", "left")
     w = Window.partitionBy("nation").orderBy(F.col("revenue").desc())
     ranked = known.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
@@ -104,7 +104,7 @@ def monthly_cohort_retention(order: DataFrame) -> DataFrame:
 def trade_flows_by_nation_pair(order: DataFrame, lineitem: DataFrame, customer: DataFrame,
                                supplier: DataFrame, nation: DataFrame) -> DataFrame:
     """Line count and net revenue from each supplier nation to each customer nation."""
-    names = F.broadcast(nation.select("nationkey", F.col("nation_name").alias("name")))
+    names = bounded_broadcast(nation.select("nationkey", F.col("nation_name").alias("name")))
     supp_nation = supplier_nationkey(supplier).join(names, "nationkey", "left").select(
         "suppkey", F.col("name").alias("supplier_nation"))
     lines = lineitem.join(supp_nation, "suppkey", "left")
@@ -126,8 +126,8 @@ def supply_margin_by_part_type(lineitem: DataFrame, part: DataFrame, partsupp: D
     The unit cost of a line is the lowest known supply cost of its
     (partkey, suppkey) pair.
     """
-    unit_cost = partsupp.groupBy("partkey", "suppkey").agg(F.min("supplycost").alias("unit_cost"))
-    types = part.groupBy("partkey").agg(F.min("product_type").alias("product_type"))
+    unit_cost = aggregate_by_key(partsupp, ["partkey", "suppkey"], F.min("supplycost").alias("unit_cost"))
+    types = aggregate_by_key(part, "partkey", F.min("product_type").alias("product_type"))
     lines = lineitem.join(unit_cost, ["partkey", "suppkey"], "left").join(types, "partkey", "left")
     costed = F.col("unit_cost").isNotNull() & F.col("l_discount").isNotNull()
     revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))

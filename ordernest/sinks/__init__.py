@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,12 +63,14 @@ def write_text(df: DataFrame, path: str) -> None:
     write_table(df, path=path, fmt="json")
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = "orderdate", fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by the values of ``column`` (one folder per day
+def write_partitioned(df: DataFrame, path: str, column: str | list[str] = "orderdate", fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by the values of ``column``, one or more (one folder per day
     for a date column), so filters on it skip whole folders.
 
     Rows are first clustered by the partition column, so each task writes few
-    files instead of one per partition value it happens to hold. The table at
+    files instead of one per partition value it happens to hold. Adaptive execution
+    splits a value with much data over several tasks and files. The table at
     ``path`` is replaced as :func:`write_table` does.
     """
-    write_table(df.repartition(column), path=path, fmt=fmt, partition_by=[column])
+    columns = [column] if isinstance(column, str) else list(column)
+    write_table(df.hint("rebalance", *[F.col(c) for c in columns]), path=path, fmt=fmt, partition_by=columns)

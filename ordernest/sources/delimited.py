@@ -42,12 +42,15 @@ def scan_delimited(
     header: bool = True,
     quote: str = '"',
     mode: str = "FAILFAST",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read delimited files under ``schema``, binding fields by position.
 
     ``quote='"'`` honours quoting; ``quote=""`` splits on every separator.
     ``mode="FAILFAST"`` fails the job on a malformed line; with column pruning
-    the field count of pruned lines is not checked.
+    the field count of pruned lines is not checked. An empty field is NULL, a
+    quoted empty text stays empty. ``line_breaks=True`` allows line breaks inside
+    quotes; each file is then read by one task, since it cannot be split.
     """
     return (
         spark.read.option("sep", sep)
@@ -55,7 +58,9 @@ def scan_delimited(
         .option("quote", quote)
         .option("escape", quote if quote else "\\")
         .option("mode", mode)
-        .option("nullValue", "")
+        .option("multiLine", str(line_breaks).lower())
+        .option("nullValue", _NO_DELIMITER)  # stands for an unquoted empty field
+        .option("emptyValue", "")
         .schema(schema)
         .csv(path)
     )

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordernest.schemas import SOURCE_TABLES
+from ordernest.schemas import DATE_COLUMNS, SOURCE_TABLES
+from ordernest.sources.delimited import scan_delimited
 
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    ext = {"parquet": "parquet", "csv": "csv", "json": "json", "orc": "orc"}.get(fmt, fmt)
-    return f"{source_dir.rstrip('/')}/{name}.{ext}"
+    base = f"{source_dir.rstrip('/')}/{name}"
+    return base if fmt == "staged" else f"{base}.{fmt}"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -20,8 +23,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     A source table is read under its declared schema, so no job is spent
     inferring it from file footers and a file with other types fails at the
     scan; other tables are read with the schema their files carry.
+
+    ``fmt="csv"`` reads a source table's delivered ``;``-delimited file.
+    ``fmt="staged"`` reads what :func:`ordernest.plans.staging.stage_source_files`
+    wrote: its dates are typed, and are given as text like those of the other formats.
     """
     path = table_path(source_dir, name, fmt)
+    if fmt == "csv" and name in SOURCE_TABLES:
+        return scan_delimited(spark, path, SOURCE_TABLES[name])
+    if fmt == "staged":
+        dates = DATE_COLUMNS.get(name, [])
+        schema = T.StructType([T.StructField(f.name, T.DateType() if f.name in dates else f.dataType)
+                               for f in SOURCE_TABLES[name].fields])
+        typed = spark.read.schema(schema).parquet(path)
+        return typed.withColumns({c: F.col(c).cast("string") for c in dates}) if dates else typed
     reader = spark.read.format(fmt)
     if name in SOURCE_TABLES:
         reader = reader.schema(SOURCE_TABLES[name])

@@ -34,6 +34,10 @@ from ordernest.streaming.keyed_table import (
 )
 
 LINE_ID = ["_file", "_row"]
+# When a row arrived: its file's time, then the file, then the place in it.
+ARRIVAL = ["_arrived", *LINE_ID]
+# Files a micro-batch takes at most; the next batch goes on with the rest.
+FILES_PER_BATCH = 1000
 
 
 @dataclass
@@ -49,11 +53,11 @@ class StreamPaths:
         return cls(checkpoint=f"{root}/checkpoint", table=f"{root}/table")
 
 
-def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rows of the ``<table>*.parquet`` files of ``folder`` as a stream, oldest file first.
 
     Each row carries its file and row position (``_file``, ``_row``), which
-    identify it across replays.
+    identify it across replays, and the time of its file (``_arrived``).
     """
     schema = {"dss_lineitem": LINEITEM, "dss_order": ORDER}[table]
     stream = (
@@ -63,7 +67,8 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
         .option("pathGlobFilter", f"{table}*.parquet")
         .parquet(folder)
     )
-    return stream.select("*", F.col("_metadata.file_path").alias("_file"),
+    return stream.select("*", F.col("_metadata.file_modification_time").alias("_arrived"),
+                         F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.row_index").alias("_row"))
 
 
@@ -81,7 +86,7 @@ def _start(stream: DataFrame, sink, paths: StreamPaths, mode: str, once: bool,
 
 
 def late_lines_by_receipt_day(spark: SparkSession, folder: str, paths: StreamPaths,
-                              files_per_batch: int = 1, once: bool = True,
+                              files_per_batch: int = FILES_PER_BATCH, once: bool = True,
         interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Keep ``receipt_day, lines, late_lines`` up to date as line-item files arrive."""
     lines = read_file_stream(spark, folder, "dss_lineitem", files_per_batch)
@@ -97,7 +102,7 @@ def late_lines_by_receipt_day(spark: SparkSession, folder: str, paths: StreamPat
 
 
 def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
-                          files_per_batch: int = 1, once: bool = True,
+                          files_per_batch: int = FILES_PER_BATCH, once: bool = True,
         interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Keep ``suppkey, lines, late_lines, total_delay`` up to date as line-item files arrive."""
     lines = read_file_stream(spark, folder, "dss_lineitem", files_per_batch).where(F.col("suppkey").isNotNull())
@@ -114,13 +119,13 @@ def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
 
 
 def order_upserts(spark: SparkSession, folder: str, paths: StreamPaths,
-                  files_per_batch: int = 1, once: bool = True,
+                  files_per_batch: int = FILES_PER_BATCH, once: bool = True,
         interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Merge streamed order rows into a table keyed by ``orderkey``; a re-sent
-    or corrected order replaces the earlier version."""
-    orders = read_file_stream(spark, folder, "dss_order", files_per_batch).drop(*LINE_ID)
+    or corrected order replaces the earlier version, also within a file."""
+    orders = read_file_stream(spark, folder, "dss_order", files_per_batch)
     typed = orders.withColumn("orderdate", parse_date("orderdate"))
-    query = _start(typed, lambda df, _: upsert(df, paths.table, ["orderkey"]), paths, "append", once, interval)
+    query = _start(typed, lambda df, _: upsert(df, paths.table, ["orderkey"], latest_by=ARRIVAL), paths, "append", once, interval)
     if not once:
         return query
     _run(query)
@@ -128,7 +133,7 @@ def order_upserts(spark: SparkSession, folder: str, paths: StreamPaths,
 
 
 def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths,
-                            files_per_batch: int = 1, once: bool = True,
+                            files_per_batch: int = FILES_PER_BATCH, once: bool = True,
         interval: str = "1 minute") -> DataFrame | StreamingQuery:
     """Divert streamed line items whose order has not arrived into a quarantine
     table, and release them when their order arrives later.

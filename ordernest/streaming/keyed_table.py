@@ -76,19 +76,22 @@ def merge_buckets(current: DataFrame | None, incoming: DataFrame, removed_keys:
 def write_buckets(merged: DataFrame, path: str) -> None:
     """Replace the buckets present in ``merged`` at ``path``; others stay.
 
-    Rows are clustered by bucket first, so each bucket is one file per batch.
+    Rows are clustered by bucket first, so a bucket gets few files per batch;
+    adaptive execution splits a large bucket over several tasks.
     """
     stable = merged.checkpoint(eager=True)
-    (stable.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (stable.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
 def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS,
-           order_by: Sequence[str] | None = None) -> None:
+           latest_by: Sequence[str] = ()) -> None:
     """Merge ``batch`` into the keyed table at ``path``: a row whose key is
     present replaces that row, others are inserted. Several batch rows with one
-    key are cut to one (the first by ``order_by``, default all columns)."""
+    key are cut to one: the last by the ``latest_by`` columns, which are not
+    stored, or without them the first by all columns."""
     spark = batch.sparkSession
-    incoming = first_per_key(batch, list(keys), order_by)
+    latest = [F.col(c).desc_nulls_last() for c in latest_by] or None
+    incoming = first_per_key(batch, list(keys), latest).drop(*latest_by)
     current = spark.read.parquet(path) if _exists(spark, path) else None
     write_buckets(merge_buckets(current, incoming, None, keys, keys, buckets), path)
