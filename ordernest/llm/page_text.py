@@ -1,16 +1,19 @@
 """The main text of web pages, found by scoring the page's element tree.
 
 Menus, notices, adverts, forms and other side matter are cut by their element or
-by the words of their class and id. Each paragraph left gives points for its
-length and its commas to the elements around it, halved from the second level
-on, and an element loses the share of its text that is links. The best element
-is the article, widened to the ``article`` or ``main`` element that holds it, with
-those siblings that score well too. All its text is kept.
+by the words of their class and id. Such a word does not cut an element that holds
+the page's article or most of its text: there it tells of the layout. Each
+paragraph left gives points for its length and its commas to the elements around
+it, halved from the second level on, and an element loses the share of its text
+that is links. The best element is the article, widened to the ``article`` or
+``main`` element that holds it, with those siblings that score well too. All its
+text is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,6 +30,8 @@ CUT_TAGS = set("""head script style noscript template iframe object svg canvas n
 CUT_WORDS = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
     footer login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Those of them that name no part of a layout; such matter can be longer than the article.
+LONG_WORDS = set("ad ads advert advertisement adverts comment comments consent cookie cookies disqus related".split())
 CUT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 PARAGRAPHS = set("p pre td th li dd dt blockquote figcaption h1 h2 h3 h4 h5 h6".split())
 BLOCKS = PARAGRAPHS | set("""html body article main section header div ul ol dl table thead tbody tfoot tr figure address hgroup
@@ -41,17 +46,33 @@ CLOSES |= {t: {"p"} for t in "h1 h2 h3 h4 h5 h6 pre blockquote".split()}
 # A sibling joins the article from this share of its score.
 SIBLING_SHARE = 0.2
 _WORDS = re.compile("[a-z]+")
+# Names such as "with-sidebar" and "menu-open", which tell what else the page has.
+_STATE = re.compile("(no|has|with|without)[-_].*|.*[-_](open|closed|on|off|enabled|disabled)")
 # Spaces that HTML treats as white space inside a block, and the no-break space.
 _SPACE = re.compile("[ \t\n\r\f\v ]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "cut", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "cut", "words", "spared", "score", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: "_Element | None", cut: bool):
-        self.tag, self.parent, self.cut = tag, parent, cut
+    def __init__(self, tag: str, parent: "_Element | None", cut: bool, words: set[str] = frozenset()):
+        self.tag, self.parent, self.cut, self.words = tag, parent, cut, words
+        self.spared = not words
         self.score = self.chars = self.link_chars = 0.0
 
+    def path(self) -> Iterator["_Element"]:
+        """The element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+def _side_words(about: dict) -> set[str]:
+    """The words of a class and id that mark side matter."""
+    names = f"{about.get('class') or ''} {about.get('id') or ''}".lower().split()
+    return {word for name in names if not _STATE.fullmatch(name) for word in _WORDS.findall(name)} & CUT_WORDS
+
 
 class PageTree(HTMLParser):
     """Reads a page into its blocks of text, each with the element that holds it."""
@@ -60,28 +81,61 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = self.at = _Element("", None, False)
         self.blocks: list[tuple[_Element, str]] = []
+        self.found: list[tuple[_Element, str, int]] = []
+        self.named: list[_Element] = []
+        self.articles: list[_Element] = []
         self.text: list[str] = []
         self.in_link = 0
         self.link_text = 0
         self.feed(html)
         self.close()
         self._end_block()
+        self._choose_blocks()
 
     def _end_block(self) -> None:
         if self.text:
             text = _SPACE.sub(" ", "".join(self.text)).strip()
-            holder = self.at
-            while holder.tag not in BLOCKS and holder.parent:
-                holder = holder.parent
             if text and not self.at.cut:
-                self.blocks.append((holder, text))
-                element = holder
-                while element:
-                    element.chars += len(text)
-                    element.link_chars += min(self.link_text, len(text))
-                    element = element.parent
+                self.found.append((self.at, text, min(self.link_text, len(text))))
         self.text, self.link_text = [], 0
 
+    def _choose_blocks(self) -> None:
+        """Leaves out the text of elements named as side matter, unless they hold the article."""
+        if self.named:
+            self._spare_wrappers()
+        for at, text, link_chars in self.found:
+            if self.named and not all(e.spared for e in at.path()):
+                continue
+            holder = next((e for e in at.path() if e.tag in BLOCKS), self.top)
+            self.blocks.append((holder, text))
+            for element in holder.path():
+                element.chars += len(text)
+                element.link_chars += link_chars
+
+    def _spare_wrappers(self) -> None:
+        """Keeps elements named as side matter that hold the article or most of the text."""
+        sizes, prose = Counter(), Counter()
+        for at, text, _ in self.found:
+            for element in at.path():
+                sizes[element] += len(text)
+        articles = [e for e in self.articles if sizes[e] and not e.words]
+        longest = max((e for e in articles if e.tag == "article"), key=sizes.get, default=None)
+        inside = {id(e) for e in articles}
+        for article in articles:
+            if article is longest or article.tag == "main":
+                for element in article.path():
+                    element.spared = True
+        for at, text, link_chars in self.found:
+            path = list(at.path())
+            if all(e.spared or not e.words & LONG_WORDS for e in path):
+                for element in path:
+                    prose[element] += len(text) - link_chars
+        for element in self.named:
+            # text beside an article element is not the article, however long
+            if (not element.words & LONG_WORDS and 2 * prose[element] > prose[self.top]
+                    and (not articles or any(id(e) in inside for e in element.path()))):
+                element.spared = True
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self._end_block()
@@ -98,12 +152,16 @@ class PageTree(HTMLParser):
                 break
             element = element.parent
         about = dict(attrs)
-        words = set(_WORDS.findall(f"{about.get('class') or ''} {about.get('id') or ''}".lower()))
+        words = _side_words(about)
         cut = self.at.cut or tag in CUT_TAGS or (about.get("role") or "").lower() in CUT_ROLES or "hidden" in about
-        if tag not in ("html", "body", "article", "main") or "comment" in words:
-            cut = cut or bool(words & CUT_WORDS)
         cut = cut or tag == "header" and not self._inside("article", "main")
-        self.at = _Element(tag, self.at, cut)
+        if tag in ("html", "body") or tag in ("article", "main") and "comment" not in words:
+            words = set()
+        self.at = _Element(tag, self.at, cut, words)
+        if words and not cut:
+            self.named.append(self.at)
+        if tag in ("article", "main"):
+            self.articles.append(self.at)
         self.in_link += tag == "a"
 
     def _inside(self, *tags: str) -> bool:
@@ -159,7 +217,7 @@ def main_text(html: str) -> str:
             break
     chosen = {id(outer)}
     if outer.tag not in ("article", "main", "body"):
-        chosen |= {id(e) for e in scored if e.parent is outer.parent and value(e) >= SIBLING_SHARE * value(outer)}
+        chosen |= {id(e) for e in scored if e.parent is outer.parent and not e.words and value(e) >= SIBLING_SHARE * value(outer)}
 
     def kept(element: _Element | None) -> bool:
         while element and id(element) not in chosen:

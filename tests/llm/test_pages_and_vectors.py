@@ -6,10 +6,11 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ordernest.llm.one_bit_search import nearest
-from ordernest.llm.page_text import extract_text
+from ordernest.llm.page_text import extract_text, main_text
 from ordernest.llm.url_rules import judge_urls
 
 # A page made up for the test.
@@ -31,6 +32,32 @@ def test_article_without_side_matter(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+# Page text made up for the tests.
+WORDS = "<p>A paragraph with words, commas, and more words, as articles have.</p>"
+SIDE = "<p>Other matter, of some length, that is not part of the article.</p>"
+
+
+@pytest.mark.parametrize("html", [
+    '<div class="page with-sidebar"><article>{}</article><div class="sidebar">{}</div></div>',
+    '<div class="page sidebar-left"><div><main>{}</main></div></div><div class="sidebar">{}</div>',
+    '<div id="no-comments"><div>{}</div><div class="comments">{}</div></div>',
+    '<div class="widget"><div>{}</div><div class="ad">{}</div></div>',
+])
+def test_layout_names_do_not_cut_the_article(html):
+    assert main_text(f"<body>{html.format(3 * WORDS, SIDE)}</body>").count("A paragraph") == 3
+    assert "Other matter" not in main_text(html.format(3 * WORDS, SIDE))
+
+
+@pytest.mark.parametrize("html", [
+    '<article>{}</article><div class="sidebar">{}</div>',
+    '<div>{}</div><div class="comments-area">{}</div>',
+    '<div>{}</div><div class="ad">{}</div>',
+])
+def test_long_side_matter_is_still_cut(html):
+    text = main_text(html.format(WORDS, 9 * SIDE))
+    assert "A paragraph" in text and "Other matter" not in text
+
+
 def test_site_rules_and_patterns(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     urls = [f"{scheme}{host}{path}" for scheme in ("https://", "x://y://", "")
