@@ -5,9 +5,10 @@ by the words of their class and id. Such a word does not cut an element that hol
 the page's article or most of its text: there it tells of the layout. Each
 paragraph left gives points for its length and its commas to the elements around
 it, halved from the second level on, and an element loses the share of its text
-that is links. The best element is the article, widened to the ``article`` or
-``main`` element that holds it, with those siblings that score well too. All its
-text is kept.
+that is links. Lists, tables and quotes count for the element that holds them. The
+best element is the article, widened to the ``article`` or ``main`` element that
+holds it, or else joined by the sections beside it and by the paragraphs, lists and
+tables beside it or further out. All its text is kept.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ CUT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "
 PARAGRAPHS = set("p pre td th li dd dt blockquote figcaption h1 h2 h3 h4 h5 h6".split())
 BLOCKS = PARAGRAPHS | set("""html body article main section header div ul ol dl table thead tbody tfoot tr figure address hgroup
     fieldset details summary hr center""".split()) | CUT_TAGS
+# Elements that are part of the text around them and no container of their own.
+PARTS = PARAGRAPHS | set("ul ol dl table thead tbody tfoot tr figure hgroup address details summary".split())
+# Elements that are taken whole, with nothing from around them; "" is the page itself.
+WHOLE = {"article", "main", "body", "html", ""}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # An opening tag ends an open element of these kinds.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -43,7 +48,7 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 CLOSES |= {t: {"p"} for t in BLOCKS - PARAGRAPHS - {"html", "body"} - set("thead tbody tfoot tr".split())}
 CLOSES |= {t: {"p"} for t in "h1 h2 h3 h4 h5 h6 pre blockquote".split()}
 
-# A sibling joins the article from this share of its score.
+# An element beside the article without a paragraph joins it from this share of its score.
 SIBLING_SHARE = 0.2
 _WORDS = re.compile("[a-z]+")
 # Names such as "with-sidebar" and "menu-open", which tell what else the page has.
@@ -53,12 +58,13 @@ _SPACE = re.compile("[ \t\n\r\f\v ]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "cut", "words", "spared", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "cut", "words", "spared", "score", "chars", "link_chars", "has_paragraph")
 
     def __init__(self, tag: str, parent: "_Element | None", cut: bool, words: set[str] = frozenset()):
         self.tag, self.parent, self.cut, self.words = tag, parent, cut, words
         self.spared = not words
         self.score = self.chars = self.link_chars = 0.0
+        self.has_paragraph = False
 
     def path(self) -> Iterator["_Element"]:
         """The element and those around it, from the inside out."""
@@ -111,6 +117,7 @@ class PageTree(HTMLParser):
             for element in holder.path():
                 element.chars += len(text)
                 element.link_chars += link_chars
+                element.has_paragraph |= holder.tag in PARAGRAPHS
 
     def _spare_wrappers(self) -> None:
         """Keeps elements named as side matter that hold the article or most of the text."""
@@ -192,16 +199,17 @@ def main_text(html: str) -> str:
     tree = PageTree(html)
     scored: list[_Element] = []
     for holder, text in tree.blocks:
-        container = holder.parent if holder.tag in PARAGRAPHS and holder.parent else holder
+        # a cell with most of the page's text is a column of the layout
+        container = next((e for e in holder.path() if e.tag not in PARTS or e.tag == "td" and 2 * e.chars > tree.top.chars))
         points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
-        while container and container.tag not in ("html", ""):
+        while container:
             if not container.score:
                 scored.append(container)
             container.score += points * share
             share = share / 2
             container = container.parent
     if not scored:
-        return "\n\n".join(text for _, text in tree.blocks)
+        return ""
 
     def value(element: _Element) -> float:
         return element.score * (1 - element.link_chars / max(element.chars, 1))
@@ -215,17 +223,27 @@ def main_text(html: str) -> str:
         if element:
             outer = element
             break
-    chosen = {id(outer)}
-    if outer.tag not in ("article", "main", "body"):
-        chosen |= {id(e) for e in scored if e.parent is outer.parent and not e.words and value(e) >= SIBLING_SHARE * value(outer)}
-
-    def kept(element: _Element | None) -> bool:
-        while element and id(element) not in chosen:
-            element = element.parent
-        return element is not None
-
-    return "\n\n".join(text for holder, text in tree.blocks
-                       if kept(holder) or holder.tag in PARAGRAPHS and holder.parent is outer.parent and outer.tag == "div")
+    while outer.tag not in WHOLE and outer.parent.chars == outer.chars:
+        outer = outer.parent  # nothing stands beside it
+    around = set() if outer.tag in WHOLE else set(outer.parent.path())
+
+    def kept(holder: _Element) -> bool:
+        beside = None
+        for element in holder.path():
+            if element is outer:
+                return True
+            if element in around:
+                break
+            beside = element
+        else:
+            return False
+        if beside is None or beside.tag in PARAGRAPHS - {"td", "th"}:
+            return True
+        if beside.words or 2 * beside.link_chars > beside.chars or beside.parent is not outer.parent and beside.tag not in PARTS:
+            return False
+        return beside.has_paragraph or value(beside) >= SIBLING_SHARE * value(outer)
+
+    return "\n\n".join(text for holder, text in tree.blocks if kept(holder))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -58,6 +58,27 @@ def test_long_side_matter_is_still_cut(html):
     assert "A paragraph" in text and "Other matter" not in text
 
 
+@pytest.mark.parametrize("part", [
+    "<ul>" + 9 * "<li>one, two, three, four</li>" + "</ul>",
+    "<ol><li><p>one, two</p></li><li>" + 3 * WORDS + "</li></ol>",
+    "<table><tr><th>Name</th></tr>" + 9 * "<tr><td>one, two, three</td><td><p>four, five</p></td></tr>" + "</table>",
+    "<blockquote>" + 5 * WORDS + "</blockquote>",
+    "<section>" + 9 * WORDS + "</section>",
+    "<div><div>" + 9 * WORDS + "</div></div>",
+])
+@pytest.mark.parametrize("page", ["<body>{}</body>", "<body><div>{}</div></body>", "<section>{}</section>", "{}"])
+def test_text_beside_the_longest_part_is_kept(part, page):
+    rest = "<h1>Heading</h1><p>First words.</p>{}<p>Last words.</p><section><h2>Note</h2><p>Short.</p></section>"
+    text = main_text(page.format(rest.format(part))).split("\n\n")
+    assert text[:2] == ["Heading", "First words."] and text[-3:] == ["Last words.", "Note", "Short."]
+    assert len(text) > 5
+
+
+def test_layout_table_gives_its_text_column():
+    menu = 5 * '<a href="/">Other matter</a> '
+    assert main_text(f"<table><tr><td>{menu}</td><td><h1>Heading</h1>{3 * WORDS}</td></tr></table>").count("Other matter") == 0
+
+
 def test_site_rules_and_patterns(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     urls = [f"{scheme}{host}{path}" for scheme in ("https://", "x://y://", "")
