@@ -28,8 +28,15 @@ LEAST_CONFIDENCE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in none of the known languages: those without letters and
-    those that fit no language clearly better than the others."""
-    found = identify_language(docs, labelled_texts(docs), keep_columns=True)
+    those that fit no language clearly better than the others.
+
+    Where no text with letters has a ``lang``, no language is known, and only the
+    texts without letters are dropped."""
+    has_letters = F.col("text").rlike(r"\p{L}")
+    labelled = labelled_texts(docs)
+    if labelled.where(has_letters).isEmpty():
+        return docs.where(has_letters)
+    found = identify_language(docs, labelled, keep_columns=True)
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_CONFIDENCE)
     return found.where(known).select(*docs.columns)
 

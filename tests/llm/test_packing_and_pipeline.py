@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -62,6 +63,14 @@ def test_pipeline_stages_keep_clean_texts(spark):
         docs = kept
 
 
+def test_texts_without_any_label_are_kept(spark):
+    texts = ["Some words", "été", "日本語", "12 + 3 !", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for table in (docs, docs.withColumn("lang", F.when(F.col("doc_id") == 3, "en"))):
+        kept = corpus_pipeline.keep_known_languages(spark, table, "")
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_pipeline_packs_odd_tables(spark):
     found = corpus_pipeline.run(spark, data_dir("odd"))
     assert found.count() > 0 and "sequence_id" in found.columns
