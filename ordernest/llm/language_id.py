@@ -127,11 +127,26 @@ def labelled_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
 
 
+def sample_candidates(labelled: DataFrame) -> DataFrame:
+    """The rows of each ``lang`` whose ids have the smallest hashes: ``SAMPLE_TEXTS``
+    and a few more, or all if there are fewer.
+
+    Rows are counted by the magnitude of the hash, and those of the smallest
+    magnitudes are taken, so a language's texts need not meet in one task.
+    """
+    magnitude = F.floor(4 * F.log2(F.xxhash64("doc_id").cast("double") + F.lit(2.0**63 + 1))).cast("int")
+    placed = labelled.withColumn("magnitude", magnitude)
+    counts = placed.groupBy("lang", "magnitude").agg(F.count(F.lit(1)).alias("n"))
+    smaller = F.sum("n").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("n")
+    needed = counts.withColumn("smaller", smaller).where(F.col("smaller") < SAMPLE_TEXTS).select("lang", "magnitude")
+    return placed.join(F.broadcast(needed), ["lang", "magnitude"], "left_semi").select(*labelled.columns)
+
+
 def train_network(labelled: DataFrame) -> ByteNetwork | None:
     """A network trained on at most ``SAMPLE_TEXTS`` texts of each ``lang`` and
     ``SAMPLE_WINDOWS`` windows of each, chosen by hash; None without any."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.withColumn("at", F.row_number().over(order)).where(F.col("at") <= SAMPLE_TEXTS)
+    sample = sample_candidates(labelled).withColumn("at", F.row_number().over(order)).where(F.col("at") <= SAMPLE_TEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(3)

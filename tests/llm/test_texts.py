@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordernest.llm.decontaminate import benchmark_matches
-from ordernest.llm.language_id import identify_language
+from ordernest.llm.language_id import SAMPLE_TEXTS, identify_language, sample_candidates
 from ordernest.llm.lattice_score import Lattice, lattice_scores
 from ordernest.llm.license_scan import scan_licenses
 from ordernest.llm.line_dedup import remove_repeated_lines
@@ -88,6 +88,15 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_few_texts_are_ranked_for_the_language_sample(spark):
+    docs = spark.range(0, 40_000, 1, 40).select(
+        F.col("id").alias("doc_id"), F.lit("words").alias("text"), F.when(F.col("id") < 100, "de").otherwise("en").alias("lang"))
+    smallest = docs.where("lang = 'en'").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS).collect()
+    found = [r.doc_id for r in sample_candidates(docs).collect()]
+    assert {r.doc_id for r in smallest} | set(range(100)) <= set(found)
+    assert len(found) == len(set(found)) <= 1.5 * SAMPLE_TEXTS + 100
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {b"a": 0.3, b"b": 0.2, b"ab": 0.1, b"ba": 0.05, b"aba": 0.02}
     lattice = Lattice(list(pieces), np.log(list(pieces.values())))
