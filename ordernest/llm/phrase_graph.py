@@ -2,23 +2,29 @@
 
 Texts are cut into pieces at punctuation. The longest phrases of a piece are the
 edges of a de Bruijn graph: each joins the phrase without its last word to the
-phrase without its first one. Only edges are counted in the texts. The count of
-every shorter phrase follows from the flow through its node: the edges that leave
-it, and the pieces that end there. A node whose whole flow runs through one edge
-is merged into that edge, since the longer phrase says the same; so is one that
-passes a given share of its flow to one edge.
+phrase without its first one. The count of every shorter phrase follows from the
+flow through its node: the edges that leave it, and the pieces that end there.
+
+An edge with a word pair too rare to be reported is cut back to the node before it,
+which leaves all flows as they are. A first pass finds such pairs with a table of
+fixed size. A node whose whole flow runs through one edge is merged into that edge,
+since the longer phrase says the same; so is one that passes a given share of its
+flow to one edge.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordernest.llm.wordhash import text_chunks
+from ordernest.llm.arrays import binary
+from ordernest.llm.wordhash import mix, text_chunks, word_hashes, word_spans
 from ordernest.operators.joins import aggregate_by_key
 from ordernest.session import stored
 from ordernest.sources.tables import read_table
@@ -38,13 +44,63 @@ SCALE = 1_000_000
 # Distinct phrases that a task holds before it passes their counts on.
 HELD_PHRASES = 300_000
 
-_ENDS = b".,;:!?\n\x0b\x0c\r"
-_PIECE_BYTES = bytes(10 if c in _ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
+# Counters of word pairs, one byte each: the one table that goes to every task.
+PAIR_COUNTERS = 1 << 24
+COUNTER_SLICES = 16
 
+# Punctuation becomes a word of its own, which ends a piece.
+_END = b"."
+_PIECE_BYTES = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
 
-def edge_counts(docs: DataFrame, most_words: int) -> DataFrame:
-    """``lang, phrase, n``: for every word of every text, the phrase of ``most_words``
-    words that starts there, or what is left of its piece. Counts are added up within tasks only."""
+
+def _pieces(texts: list[bytes]) -> list[bytes]:
+    return [t.translate(_PIECE_BYTES).replace(_END, b" . ") + b" ." for t in texts]
+
+
+def _pair_counters(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(pairs, counters)``: the places of words with another one after them in the same
+    piece, and the counter of each such pair."""
+    word = hashes != word_hashes([_END])[0][0]
+    pairs = np.flatnonzero(word[:-1] & word[1:])
+    mixed = mix(hashes[pairs] ^ mix(hashes[pairs + 1], 1), 2)
+    return pairs, (mixed & np.uint64(PAIR_COUNTERS - 1)).astype(np.int64)
+
+
+def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
+    """For every counter, whether its word pairs can occur ``least_count`` times.
+
+    Pairs that share a counter are added up, so none is missed. In a corpus with far more
+    different pairs than counters most pass: the phrases stay the same, but more are moved."""
+    limit = min(least_count, 255)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PAIR_COUNTERS, np.uint8)
+        for _, texts in text_chunks(batches, "text"):
+            at, n = np.unique(_pair_counters(word_hashes(_pieces(texts))[0])[1], return_counts=True)
+            total[at] = np.minimum(total[at] + n, limit)
+        if total.any():
+            packed = [zlib.compress(part, 1) for part in total.reshape(COUNTER_SLICES, -1)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_SLICES), pa.int32()), binary(packed)], names=["slice", "counts"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PAIR_COUNTERS // COUNTER_SLICES, np.uint16)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total = np.minimum(total + np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint8), limit)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), binary([np.packbits(total >= limit)])], names=["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    found = np.zeros((COUNTER_SLICES, PAIR_COUNTERS // COUNTER_SLICES // 8), np.uint8)
+    for row in docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect():
+        found[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+    return found.reshape(-1)
+
+
+def edge_counts(docs: DataFrame, most_words: int, least_count: int) -> DataFrame:
+    """``lang, phrase, n``: for every word of every text, the phrase of up to ``most_words``
+    words that starts there, as far as its pairs can be frequent. Counts are added up within
+    tasks only."""
+    pairs_found = frequent_pairs(docs, least_count)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> Iterator[pa.RecordBatch]:
@@ -55,24 +111,33 @@ def edge_counts(docs: DataFrame, most_words: int) -> DataFrame:
 
         held: dict = defaultdict(Counter)
         for part, texts in text_chunks(batches, "text"):
-            for lang, text in zip(part.column("lang").to_pylist(), texts):
-                found = held[lang]
-                for piece in text.translate(_PIECE_BYTES).split(b"\n"):
-                    words = piece.split()
-                    found.update(map(b" ".join, zip(*[words[i:] for i in range(most_words)])))
-                    found.update(b" ".join(words[-n:]) for n in range(1, min(most_words - 1, len(words)) + 1))
+            hashes, ends, words = word_spans(_pieces(texts))
+            pairs, counters = _pair_counters(hashes)
+            frequent = np.zeros(len(words) + most_words, bool)
+            frequent[pairs] = pairs_found[counters >> 3] >> (7 - (counters & 7)) & 1
+            size = (hashes != word_hashes([_END])[0][0]).astype(np.int64)
+            going = size > 0
+            for i in range(most_words - 1):
+                going = going & frequent[i:i + len(words)]
+                size += going
+            names = part.column("lang").dictionary_encode()
+            lang_at = np.repeat(names.indices.to_numpy(), np.diff(ends, prepend=0))
+            for i, lang in enumerate(names.dictionary.to_pylist()):
+                for n in range(1, most_words + 1):
+                    at = np.flatnonzero((size == n) & (lang_at == i))
+                    held[lang].update(map(b" ".join, zip(*[words[at + k] for k in range(n)])))
             if sum(map(len, held.values())) > HELD_PHRASES:
                 yield from counted()
                 held.clear()
         yield from counted()
 
-    return docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(run, "lang string, phrase string, n long")
+    return docs.mapInArrow(run, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, most_words: int, least_count: int) -> DataFrame:
     """``lang, phrase, n`` of all phrases up to ``most_words`` words with at least
     ``least_count`` occurrences; the empty phrase counts all words of a language."""
-    edges = edge_counts(docs, most_words).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    edges = edge_counts(docs, most_words, least_count).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     # a node's flow: every edge adds to the phrases that it begins with
     starts = [F.substring_index("phrase", " ", k) for k in range(most_words)]
     frequent = (F.size(F.split("phrase", " ")) == most_words) & (F.col("n") >= least_count)
@@ -98,7 +163,7 @@ def mine_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count: int
     Repeated rows count once each, columns beside ``text`` and ``lang`` are ignored,
     and an empty table gives no rows. All counts are exact.
     """
-    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
+    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text"))
     counts = stored(phrase_counts(docs, most_words, least_count), "phrases")
     words = F.split("phrase", " ")
     phrases = counts.where(F.col("phrase") != "").withColumn("size", F.size(words))
