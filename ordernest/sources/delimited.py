@@ -112,7 +112,7 @@ def split_rejected(lines: DataFrame, schema: T.StructType, sep: str = ";", quote
     fields = lines.select("line", F.from_csv("line", text.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "),
                                              options).alias("fields"))
     found = {f.name: F.col("fields").getField(f.name) for f in schema}
-    rejected = F.col("fields").isNull() | F.col("fields").getField(broken).isNotNull()
+    rejected = F.col("fields").isNull() | F.col("fields").getField(broken).isNotNull() | ((F.col("line") == "") & F.lit(len(schema) > 1))
     for f in schema:
         if not isinstance(f.dataType, T.StringType):
             rejected = rejected | unreadable(found[f.name], f.dataType)

@@ -14,7 +14,7 @@ import pandas as pd
 
 TABLES = [
     "dss_region", "dss_nation", "dss_customer", "dss_order", "dss_supplier", "dss_part",
-    "dss_partsupp", "dss_lineitem", "events",
+    "dss_partsupp", "dss_lineitem", "dss_remark", "dss_delivery", "events",
 ]
 
 
