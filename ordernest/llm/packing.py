@@ -12,7 +12,9 @@ more than a group, and what a round leaves is a small part of its input.
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -50,9 +52,25 @@ def load_encoder(ranks_file: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def document_ids(encoder, text: str) -> np.ndarray:
-    """A document's token ids with the end token."""
-    return np.array([*encoder.encode(text, allowed_special="all"), END_TOKEN], dtype="<u4")
+# The encoder's pattern gives up on white space of several hundred thousand characters.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
+@functools.cache
+def _load_tokenizer(ranks_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
+def document_ids(encoder, text: str, ranks_file: str) -> np.ndarray:
+    """A document's token ids with the end token. Texts with very long white space go through
+    the slower tokenizer beside ``ranks_file``, which gives the same ids."""
+    if LONG_SPACE.search(text):
+        ids = _load_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoder.encode(text, allowed_special="all")
+    return np.array([*ids, END_TOKEN], dtype="<u4")
 
 
 def cut(docs: DataFrame, ranks_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -65,7 +83,7 @@ def cut(docs: DataFrame, ranks_file: str, sequence_tokens: int = SEQUENCE_TOKENS
         for part, texts in text_chunks(batches, "text"):
             rows = []
             for doc, text in zip(part.column("doc_id").to_pylist(), texts):
-                ids = document_ids(encoder, text.decode("utf-8", "replace"))
+                ids = document_ids(encoder, text.decode("utf-8", "replace"), ranks_file)
                 first = len(ids) % sequence_tokens or sequence_tokens
                 begins = [0, *range(first, len(ids), sequence_tokens)]
                 for piece, (i, j) in enumerate(zip(begins, [*begins[1:], len(ids)])):
@@ -139,8 +157,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         bins = dealt.groupBy("group").applyInArrow(fill_bins, bin_schema).observe(
             made, F.count(F.lit(1)).alias("bins"), F.count_if(under).alias("under"))
         bins = stored(bins, "bins")
-        # bins over half full never share a sequence, so a round that saves none is the last
-        if groups == 1 or made.get["bins"] > 0.99 * left:
+        # the same items would meet again after a round that saves no bin
+        if groups == 1 or made.get["bins"] >= left:
             done.append(bins.select("members"))
             break
         done.append(bins.where(~under).select("members"))
@@ -173,7 +191,7 @@ def sequences(docs: DataFrame, placed: DataFrame, ranks_file: str) -> DataFrame:
         for part, texts in text_chunks(batches, "text"):
             rows = []
             for text, places in zip(texts, part.column("places").to_pylist()):
-                ids = document_ids(encoder, text.decode("utf-8", "replace"))
+                ids = document_ids(encoder, text.decode("utf-8", "replace"), ranks_file)
                 rows += [(p["sequence_id"], p["offset"], ids[p["start"]:p["start"] + p["length"]].tolist()) for p in places]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64())))],

@@ -21,6 +21,7 @@ def test_packed_tokens_round_trip(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_ITEMS", 60)
     rng = random.Random(6)
     texts = [None, "", " ", "Été, l'eau\n\n  is   COLD\t!  ", "<|endoftext|> inside", "x" * 9000, "日本語 🎉 " * 900]
+    texts += ["a" + " " * 1_000_000 + "b"]
     texts += [" ".join(rng.choices(["alpha", "beta", "1234", "it's", "gamma-ray", "\n"], k=rng.randrange(1, 900))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
