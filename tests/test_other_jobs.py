@@ -118,3 +118,19 @@ def test_comment_sentiment_covers_all_comments(spark):
     out = sentiment.comment_sentiment_job(spark, d)
     n = sql_frame(d, "SELECT (SELECT count(*) FROM dss_order) + (SELECT count(*) FROM dss_lineitem)").iloc[0, 0]
     assert out.count() == n
+
+
+def test_remark_tone_on_held_out_ratings(spark):
+    from pyspark.sql import functions as F
+    remarks = spark.read.parquet(f"{data_dir('sf0.1')}/dss_remark.parquet")
+    held_out = F.pmod(F.xxhash64("remark"), F.lit(4)) == 0  # equal texts are on one side
+    test = remarks.where(held_out & F.col("rating").isin(1, 2, 4, 5)).select("remark", "rating")
+    expected = F.when(F.col("rating") <= 2, "complaint").otherwise("compliment")
+
+    def accuracy(judged):
+        return judged.agg(F.avg((F.col("tone") == expected).cast("int"))).first()[0]
+
+    learned = accuracy(sentiment.remark_tone(test, remarks.where(~held_out)))
+    assert learned > 0.9
+    assert learned > accuracy(sentiment.comment_tone(test, "remark")) + 0.1
+    assert sentiment.remark_tone(remarks.where("remark IS NULL"), remarks).where("tone IS NOT NULL").count() == 0
