@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from table_checks import data_dir, sql_frame
 from ordernest.plans import forecast, matching, sentiment
@@ -65,34 +64,45 @@ def test_duplicate_groups_chains(spark):
 
 def test_weekly_history_and_forecast(spark):
     d = data_dir("sf0.01")
-    lines = spark.read.parquet(f"{d}/dss_lineitem.parquet")
-    history = forecast.weekly_late_share(lines).toPandas()
+    deliveries = spark.read.parquet(f"{d}/dss_delivery.parquet")
+    history = forecast.weekly_late_share(deliveries).toPandas()
     expected = sql_frame(d, forecast.WEEKLY_LATE_SHARE_SQL)
-    history["week"] = pd.to_datetime(history["week"])
-    expected["week"] = pd.to_datetime(expected["week"])
+    history["week"], expected["week"] = pd.to_datetime(history["week"]), pd.to_datetime(expected["week"])
     merged = history.merge(expected, on=["shipmode", "week"], suffixes=("", "_sql"))
     assert len(merged) == len(history) == len(expected)
-    assert (merged["lines"] == merged["lines_sql"]).all()
-    assert np.allclose(merged["late_share"], merged["late_share_sql"])
-    out = forecast.weekly_late_share_forecast(lines).toPandas()
-    for mode, group in expected.groupby("shipmode", dropna=False):
-        series = group.sort_values("week")
-        want = forecast.forecast_series(list(series["week"]), series["late_share"].to_numpy(dtype=float))
-        same = out["shipmode"].isna() if pd.isna(mode) else out["shipmode"] == mode
-        got = out[same].sort_values("horizon")
-        assert len(got) == forecast.HORIZON
-        assert [pd.Timestamp(w).date() for w in got["week"]] == want["weeks"]
-        assert np.allclose(got["forecast_late_share"], want["level"])
-    # on held-out weeks the forecast is no worse than twice the history-mean baseline
-    assert (out["backtest_mae"] <= 2 * out["baseline_mae"] + 1e-9).all()
-
-
-def test_forecast_series_constant():
-    weeks = list(pd.date_range("2024-01-01", periods=20, freq="7D"))
-    out = forecast.forecast_series(weeks, np.full(20, 0.25))
-    assert out["level"] == pytest.approx(0.25)
-    assert out["backtest_mae"] == pytest.approx(0.0)
-    assert out["weeks"][0] == (weeks[-1] + pd.Timedelta(weeks=1)).date()
+    assert (merged["deliveries"] == merged["deliveries_sql"]).all()
+    assert (merged["late_deliveries"] == merged["late_deliveries_sql"]).all()
+    out = forecast.weekly_late_share_forecast(deliveries).toPandas()
+    assert len(out) == forecast.HORIZON * history["shipmode"].nunique()
+    assert pd.to_datetime(out["week"]).min() == history["week"].max() + pd.Timedelta(weeks=1)
+    # over a year of held-out weeks the forecast is clearly closer than the mean so far
+    assert out["backtest_mae"].mean() < 0.75 * out["baseline_mae"].mean()
+    assert (out["backtest_mae"] < out["baseline_mae"]).mean() > 0.7
+
+
+def test_forecast_follows_season_and_drift():
+    # made-up shares: a winter peak that all modes have, and a mode that gets worse every year
+    weeks = pd.date_range("2019-01-07", periods=250, freq="7D")
+    season = 0.3 + 0.15 * np.cos(2 * np.pi * weeks.dayofyear / 365.25)
+    drift = np.arange(250) / 250 * 0.3
+    history = pd.concat([pd.DataFrame({"shipmode": mode, "week": weeks, "deliveries": 1000, "late_share": share})
+                         for mode, share in (("A", season), ("B", season + drift))])
+    history["late_deliveries"] = history["late_share"] * history["deliveries"]
+    out = forecast.forecast_weeks(history)
+    ahead = pd.to_datetime(out["week"])
+    want = 0.3 + 0.15 * np.cos(2 * np.pi * ahead.dt.dayofyear / 365.25) + np.where(out["shipmode"] == "B", 0.3, 0)
+    assert np.allclose(out["forecast_late_share"], want, atol=0.04)
+
+
+def test_forecast_of_short_and_empty_histories(spark):
+    # made-up deliveries: one on time, one late, one under way, one without a mode
+    rows = [(1, " air", "2024-01-05", "2024-1-3"), (2, "AIR", "2024-01-01", "2024-01-04"), (3, "AIR", "2024-01-01", None),
+            (4, None, "2024-01-01", "2024-01-02"), (2, "AIR", "2024-01-01", "2024-01-04")]
+    table = spark.createDataFrame(rows, "deliverykey long, shipmode string, commitdate string, receiptdate string")
+    out = forecast.weekly_late_share_forecast(table).toPandas()
+    assert out["shipmode"].tolist() == ["AIR"] * forecast.HORIZON
+    assert np.allclose(out["forecast_late_share"], 0.5, atol=0.01) and out["backtest_mae"].isna().all()
+    assert forecast.weekly_late_share_forecast(table.where("false")).count() == 0
 
 
 def test_comment_tone(spark):
