@@ -69,59 +69,59 @@ def _bad_dates(table: str) -> Column:
     return reduce(lambda a, b: a | b, bad)
 
 
+def _total(bad_rows: Column) -> Column:
+    return F.coalesce(F.sum(bad_rows.cast("long")), F.lit(0)).alias("bad_rows")
+
+
 def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Offending rows per (table_name, rule); every rule is listed, 0 when clean.
 
-    Per table, the repeated-key rule is one aggregate over the key counts, and
-    the reference and date rules are counted together in a single aggregate
-    over the rows with their reference flags joined on.
+    References are checked on counts: rows are counted per referring key, and only
+    those counts meet the known keys. A key that many rows carry so reaches the join
+    as one row, and line items never pass a chain of joins. Checks that count by the
+    same key share its shuffle.
     """
     nation, customer, supplier = tables["dss_nation"], tables["dss_customer"], tables["dss_supplier"]
     part, partsupp, order, lineitem = tables["dss_part"], tables["dss_partsupp"], tables["dss_order"], tables["dss_lineitem"]
 
-    def counted(df, table, extra: dict[str, Column], keyed: DataFrame | None = None) -> DataFrame:
-        keys = TABLE_KEYS[table]
-        # rows whose key occurs more than once: the sum of the counts of such keys
-        per_key = (keyed if keyed is not None else df).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        repeated = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
-                               .alias("bad_rows")).select(F.lit(table).alias("table_name"),
-                                                          F.lit("repeated_key").alias("rule"), "bad_rows")
-        if not extra:
-            return repeated
-        row = df.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in extra.items()])
-        rules = row.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("rule"), F.col(k).alias("bad_rows"))
-            for k in extra])).alias("r")).select("r.*")
-        return repeated.unionByName(rules)
-
-    def miss(flag: str) -> Column:
-        return F.sum((~F.col(flag)).cast("long"))
-
-    parts = [
-        counted(flag_known(customer, nation, ["nationkey"], "nation_ok"), "dss_customer",
-                {"unknown_nation": miss("nation_ok")}),
-        counted(flag_known(supplier, nation, ["nationkey"], "nation_ok"), "dss_supplier",
-                {"unknown_nation": miss("nation_ok")}),
-        counted(part, "dss_part", {}),
-        counted(partsupp, "dss_partsupp", {}),
-        counted(flag_known(order, customer, ["custkey"], "cust_ok"), "dss_order", {
-            "unknown_customer": F.sum((F.col("custkey").isNotNull() & ~F.col("cust_ok")).cast("long")),
-            "null_customer": F.sum(F.col("custkey").isNull().cast("long")),
-            "bad_date": F.sum(_bad_dates("dss_order").cast("long")),
-        }),
-    ]
-    # line items clustered by order key once: the repeated-key count and the
-    # orphan check both run inside that partitioning
-    clustered = lineitem.repartition("orderkey")
-    li = flag_known(clustered, order, ["orderkey"], "order_ok")
-    li = flag_known(li, part, ["partkey"], "part_ok")
-    li = flag_known(li, partsupp, ["partkey", "suppkey"], "offer_ok")
-    li = flag_known(li, supplier, ["suppkey"], "supp_ok")
-    parts.append(counted(li, "dss_lineitem", {
-        "orphan": miss("order_ok"), "unknown_part": miss("part_ok"), "unknown_supplier": miss("supp_ok"),
-        "unknown_partsupp": miss("offer_ok"), "bad_date": F.sum(_bad_dates("dss_lineitem").cast("long")),
-    }, keyed=clustered))
-    return reduce(DataFrame.unionByName, parts)
+    def rule(table: str, name: str, total: DataFrame) -> DataFrame:
+        return total.select(F.lit(table).alias("table_name"), F.lit(name).alias("rule"), "bad_rows")
+
+    def repeated(table: str, df: DataFrame) -> DataFrame:
+        per_key = df.groupBy(*TABLE_KEYS[table]).agg(F.count(F.lit(1)).alias("n"))
+        return rule(table, "repeated_key", per_key.where("n > 1").agg(_total(F.col("n"))))
+
+    def unknown(counts: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+        per_key = counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+        return per_key.join(known.select(*keys), list(keys), "left_anti").agg(_total(F.col("n")))
+
+    def bad_dates(table: str, df: DataFrame) -> DataFrame:
+        return rule(table, "bad_date", df.agg(_total(_bad_dates(table))))
+
+    one = F.lit(1).alias("n")
+    per_offer = lineitem.groupBy("partkey", "suppkey").agg(F.count(F.lit(1)).alias("n"))
+    # clustered by order key once, for the repeated line numbers and the orphans
+    lines = lineitem.select("orderkey", "l_linenumber").repartition("orderkey")
+    orphans = lines.join(order.select("orderkey"), "orderkey", "left_anti")
+    return reduce(DataFrame.unionByName, [
+        repeated("dss_customer", customer),
+        rule("dss_customer", "unknown_nation", unknown(customer.select("nationkey", one), nation, "nationkey")),
+        repeated("dss_supplier", supplier),
+        rule("dss_supplier", "unknown_nation", unknown(supplier.select("nationkey", one), nation, "nationkey")),
+        repeated("dss_part", part),
+        repeated("dss_partsupp", partsupp),
+        repeated("dss_order", order),
+        rule("dss_order", "unknown_customer",
+             unknown(order.where("custkey IS NOT NULL").select("custkey", one), customer, "custkey")),
+        rule("dss_order", "null_customer", order.agg(_total(F.col("custkey").isNull()))),
+        bad_dates("dss_order", order),
+        repeated("dss_lineitem", lines),
+        rule("dss_lineitem", "orphan", orphans.agg(F.count(F.lit(1)).alias("bad_rows"))),
+        rule("dss_lineitem", "unknown_part", unknown(per_offer, part, "partkey")),
+        rule("dss_lineitem", "unknown_supplier", unknown(per_offer, supplier, "suppkey")),
+        rule("dss_lineitem", "unknown_partsupp", unknown(per_offer, partsupp, "partkey", "suppkey")),
+        bad_dates("dss_lineitem", lineitem),
+    ])
 
 
 def orphan_lines(lineitem: DataFrame, order: DataFrame) -> DataFrame:

@@ -124,19 +124,25 @@ def supply_margin_by_part_type(lineitem: DataFrame, part: DataFrame, partsupp: D
     """Per product type: lines, costed lines and their revenue, cost and margin.
 
     The unit cost of a line is the lowest known supply cost of its
-    (partkey, suppkey) pair.
+    (partkey, suppkey) pair. Lines are summed per pair before they meet the costs
+    and types, so a pair that many lines carry is one row in the joins.
     """
-    unit_cost = aggregate_by_key(partsupp, ["partkey", "suppkey"], F.min("supplycost").alias("unit_cost"))
+    unit_cost = partsupp.groupBy("partkey", "suppkey").agg(F.min("supplycost").alias("unit_cost"))
     types = aggregate_by_key(part, "partkey", F.min("product_type").alias("product_type"))
-    lines = lineitem.join(unit_cost, ["partkey", "suppkey"], "left").join(types, "partkey", "left")
-    costed = F.col("unit_cost").isNotNull() & F.col("l_discount").isNotNull()
-    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
-    cost = F.col("l_quantity") * F.col("unit_cost")
-    out = lines.groupBy("product_type").agg(
+    priced = F.col("l_discount").isNotNull()
+    per_offer = lineitem.groupBy("partkey", "suppkey").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(costed.cast("long")).alias("costed_lines"),
-        F.coalesce(F.sum(F.when(costed, revenue)), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum(F.when(costed, cost)), F.lit(0.0)).alias("cost"),
+        F.sum(priced.cast("long")).alias("priced_lines"),
+        F.sum(F.when(priced, F.col("l_extendedprice") * (1 - F.col("l_discount")))).alias("revenue"),
+        F.sum(F.when(priced, F.col("l_quantity"))).alias("quantity"),
+    )
+    lines = per_offer.join(unit_cost, ["partkey", "suppkey"], "left").join(types, "partkey", "left")
+    costed = F.col("unit_cost").isNotNull()
+    out = lines.groupBy("product_type").agg(
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum(F.when(costed, F.col("priced_lines"))), F.lit(0)).alias("costed_lines"),
+        F.coalesce(F.sum(F.when(costed, F.col("revenue"))), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(costed, F.col("quantity") * F.col("unit_cost"))), F.lit(0.0)).alias("cost"),
     )
     return out.withColumn("margin", F.col("revenue") - F.col("cost"))
 
