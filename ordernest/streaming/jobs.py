@@ -28,9 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordernest.functions.dates import delivery_delay, parse_date
 from ordernest.plans.sqltext import ymd
 from ordernest.schemas import LINEITEM, ORDER
-from ordernest.session import scratch_path
+from ordernest.session import input_bytes, scratch_path
 from ordernest.streaming.keyed_table import (
-    BUCKET, DEFAULT_BUCKETS, bucket_of, merge_buckets, read_keyed_table, upsert, write_buckets,
+    BUCKET, DEFAULT_BUCKETS, bucket_of, buckets_for, merge_buckets, read_keyed_table, upsert, write_buckets,
 )
 
 LINE_ID = ["_file", "_row"]
@@ -38,19 +38,28 @@ LINE_ID = ["_file", "_row"]
 ARRIVAL = ["_arrived", *LINE_ID]
 # Files a micro-batch takes at most; the next batch goes on with the rest.
 FILES_PER_BATCH = 1000
+# Micro-batches whose order keys share files.
+MERGED_BATCHES = 16
 
 
 @dataclass
 class StreamPaths:
-    """Where a streaming job keeps its progress and its result table."""
+    """Where a streaming job keeps its progress and its result table.
+
+    ``buckets`` is the number of parts that the table is kept in; see
+    :func:`ordernest.streaming.keyed_table.buckets_for`.
+    """
 
     checkpoint: str
     table: str
+    buckets: int = DEFAULT_BUCKETS
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> StreamPaths:
+    def fresh(cls, spark: SparkSession, name: str, source_dir: str | None = None) -> StreamPaths:
+        """New folders for one run of job ``name``; the files of ``source_dir`` set the number of buckets."""
         root = scratch_path(spark, name)
-        return cls(checkpoint=f"{root}/checkpoint", table=f"{root}/table")
+        buckets = buckets_for(input_bytes(spark, source_dir)) if source_dir else DEFAULT_BUCKETS
+        return cls(checkpoint=f"{root}/checkpoint", table=f"{root}/table", buckets=buckets)
 
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -94,7 +103,7 @@ def late_lines_by_receipt_day(spark: SparkSession, folder: str, paths: StreamPat
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(parse_date("l_commitdate") < parse_date("l_receiptdate"), F.lit(False)).cast("long"))
         .alias("late_lines"))
-    query = _start(counts, lambda df, _: upsert(df, paths.table, ["receipt_day"]), paths, "update", once, interval)
+    query = _start(counts, lambda df, _: upsert(df, paths.table, ["receipt_day"], paths.buckets), paths, "update", once, interval)
     if not once:
         return query
     _run(query)
@@ -111,7 +120,7 @@ def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(commit < receipt, F.lit(False)).cast("long")).alias("late_lines"),
         F.sum(delivery_delay(commit, receipt)).alias("total_delay"))
-    query = _start(totals, lambda df, _: upsert(df, paths.table, ["suppkey"]), paths, "update", once, interval)
+    query = _start(totals, lambda df, _: upsert(df, paths.table, ["suppkey"], paths.buckets), paths, "update", once, interval)
     if not once:
         return query
     _run(query)
@@ -125,7 +134,7 @@ def order_upserts(spark: SparkSession, folder: str, paths: StreamPaths,
     or corrected order replaces the earlier version, also within a file."""
     orders = read_file_stream(spark, folder, "dss_order", files_per_batch)
     typed = orders.withColumn("orderdate", parse_date("orderdate"))
-    query = _start(typed, lambda df, _: upsert(df, paths.table, ["orderkey"], latest_by=ARRIVAL), paths, "append", once, interval)
+    query = _start(typed, lambda df, _: upsert(df, paths.table, ["orderkey"], paths.buckets, ARRIVAL), paths, "append", once, interval)
     if not once:
         return query
     _run(query)
@@ -139,9 +148,9 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
     table, and release them when their order arrives later.
 
     Orders and lines come in as one stream, so each micro-batch sees both in
-    one consistent step. The batch's order keys are recorded, partitioned by
-    key bucket and batch (a replay rewrites the same partitions); its lines are
-    checked against the recorded keys of their buckets only; lines without a
+    one consistent step. The batch's order keys are recorded (see
+    :func:`record_keys`); its lines are checked against the recorded keys of
+    their buckets only; lines without a
     known order join the quarantine, keyed by file and row so a replay cannot
     add them twice; lines of orders in the batch leave it.
     """
@@ -155,17 +164,15 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_keys = batch.where("_is_order").select("orderkey").distinct()
-        (new_keys.withColumn(BUCKET, bucket_of(["orderkey"], DEFAULT_BUCKETS)).withColumn("_batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, "_batch").parquet(seen))
+        record_keys(new_keys, seen, batch_id, paths.buckets)
         new_lines = batch.where(~F.col("_is_order")).select(*line_cols, *LINE_ID)
-        # only the buckets of this batch's lines are read back (at most DEFAULT_BUCKETS values)
-        buckets = [r[0] for r in new_lines.select(bucket_of(["orderkey"], DEFAULT_BUCKETS)).distinct().collect()]
+        # only the buckets of this batch's lines are read back (at most paths.buckets values)
+        buckets = [r[0] for r in new_lines.select(bucket_of(["orderkey"], paths.buckets)).distinct().collect()]
         known = (_order_keys(spark, seen).where(F.col(BUCKET).isin(buckets) & (F.col("_batch") <= batch_id))
                  .select("orderkey").distinct())
         orphans = new_lines.join(known, "orderkey", "left_anti")
         current = spark.read.parquet(paths.table) if _has_table(spark, paths.table) else None
-        merged = merge_buckets(current, orphans, new_keys, LINE_ID, ["orderkey"], DEFAULT_BUCKETS)
+        merged = merge_buckets(current, orphans, new_keys, LINE_ID, ["orderkey"], paths.buckets)
         write_buckets(merged, paths.table)
         batch.unpersist()
 
@@ -179,6 +186,23 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
     return table.select(*line_cols)
 
 
+def record_keys(new_keys: DataFrame, path: str, batch_id: int, buckets: int) -> None:
+    """Add a micro-batch's order keys to those recorded at ``path``.
+
+    Keys are kept by bucket and by run of ``MERGED_BATCHES`` batches. A batch
+    rewrites only its own run's part of the buckets it touches, so neither the
+    files nor the work per batch grow with all that came before, and a replayed
+    batch changes nothing.
+    """
+    first = batch_id - batch_id % MERGED_BATCHES
+    added = new_keys.select("orderkey", bucket_of(["orderkey"], buckets).alias(BUCKET))
+    recorded = _order_keys(new_keys.sparkSession, path).where(F.col("_batch") == first).select("orderkey", BUCKET)
+    touched = recorded.join(F.broadcast(added.select(BUCKET).distinct()), BUCKET, "left_semi")  # one row per bucket
+    merged = added.unionByName(touched).distinct().withColumn("_batch", F.lit(first)).checkpoint(eager=True)
+    (merged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET, "_batch").parquet(path))
+
+
 def _order_keys(spark: SparkSession, path: str) -> DataFrame:
     """Order keys recorded so far (none before the first batch with orders)."""
     schema = f"orderkey bigint, {BUCKET} int, _batch int"
@@ -195,22 +219,22 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 
 def stream_late_lines_by_receipt_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the receipt-day stream over the line-item files of ``source_dir`` to the end."""
-    return late_lines_by_receipt_day(spark, source_dir, StreamPaths.fresh(spark, "late_lines_by_receipt_day"))
+    return late_lines_by_receipt_day(spark, source_dir, StreamPaths.fresh(spark, "late_lines_by_receipt_day", source_dir))
 
 
 def stream_supplier_delay_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the supplier-totals stream over the line-item files of ``source_dir`` to the end."""
-    return supplier_delay_totals(spark, source_dir, StreamPaths.fresh(spark, "supplier_delay_totals"))
+    return supplier_delay_totals(spark, source_dir, StreamPaths.fresh(spark, "supplier_delay_totals", source_dir))
 
 
 def stream_order_upserts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the order upsert stream over the order files of ``source_dir`` to the end."""
-    return order_upserts(spark, source_dir, StreamPaths.fresh(spark, "order_upserts"))
+    return order_upserts(spark, source_dir, StreamPaths.fresh(spark, "order_upserts", source_dir))
 
 
 def stream_quarantine_orphan_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the orphan-line quarantine stream over the files of ``source_dir`` to the end."""
-    return quarantine_orphan_lines(spark, source_dir, StreamPaths.fresh(spark, "quarantine_orphan_lines"))
+    return quarantine_orphan_lines(spark, source_dir, StreamPaths.fresh(spark, "quarantine_orphan_lines", source_dir))
 
 
 _LATE = f"(CASE WHEN {ymd('l_commitdate')} < {ymd('l_receiptdate')} THEN 1 ELSE 0 END)"

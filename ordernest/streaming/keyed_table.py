@@ -24,6 +24,16 @@ BUCKET = "_bucket"
 # Marker rows keep emptied buckets in the overwrite; readers skip them.
 MARKER = "_marker"
 DEFAULT_BUCKETS = 64
+# A batch that touches every bucket rewrites the table, one task or more per
+# bucket, so large tables get more buckets.
+TARGET_BUCKET_BYTES = 512 * 1024 * 1024
+MAX_BUCKETS = 10_000
+
+
+def buckets_for(table_bytes: int) -> int:
+    """The number of buckets for a table expected to grow to ``table_bytes``.
+    It stays the same for the life of the table."""
+    return min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-table_bytes // TARGET_BUCKET_BYTES)))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,7 +65,8 @@ def merge_buckets(current: DataFrame | None, incoming: DataFrame, removed_keys:
     Rows of ``current`` in those buckets survive unless their ``keys`` occur in
     ``incoming`` (replaced) or their ``bucket_keys`` occur in ``removed_keys``
     (deleted). Every touched bucket also gets one marker row, so a bucket
-    emptied by deletions is still rewritten.
+    emptied by deletions is still rewritten. ``buckets`` must be the number that
+    ``current`` was written with; another one fails the merge.
     """
     incoming = incoming.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).withColumn(MARKER, F.lit(False))
     touched = incoming.select(BUCKET)
@@ -67,6 +78,8 @@ def merge_buckets(current: DataFrame | None, incoming: DataFrame, removed_keys:
     if current is None:
         return incoming.unionByName(markers, allowMissingColumns=True)
     kept = current.where(~F.col(MARKER)).join(F.broadcast(touched), BUCKET, "left_semi")
+    kept = kept.withColumn(BUCKET, F.when(F.col(BUCKET) == bucket_of(bucket_keys, buckets), F.col(BUCKET)).otherwise(
+        F.raise_error(F.lit(f"the table was not written with {buckets} buckets")).cast("int")))
     kept = kept.join(incoming.select(*keys), list(keys), "left_anti")
     if removed_keys is not None:
         kept = kept.join(removed_keys, list(bucket_keys), "left_anti")

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordernest.operators.joins import left_join_first, nest_join
-from ordernest.streaming.keyed_table import merge_buckets, read_keyed_table, upsert, write_buckets
+from ordernest.streaming.jobs import MERGED_BATCHES, record_keys
+from ordernest.streaming.keyed_table import buckets_for, merge_buckets, read_keyed_table, upsert, write_buckets
 
 
 def _rows(df):
@@ -38,6 +40,30 @@ def test_deleting_every_row_of_a_bucket(spark, tmp_dir):
     assert read_keyed_table(spark, path).count() == 0
 
 
+def test_merging_with_another_number_of_buckets_fails(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "t")
+    upsert(spark.range(100).toDF("k"), path, ["k"], buckets=4)
+    with pytest.raises(Exception, match="not written with 6 buckets"):
+        upsert(spark.range(50).toDF("k"), path, ["k"], buckets=6)
+    assert read_keyed_table(spark, path).count() == 100
+
+
+def test_buckets_grow_with_the_table():
+    assert buckets_for(0) == buckets_for(1 << 30) == 64
+    assert buckets_for(1 << 40) == 2048
+    assert buckets_for(1 << 50) == 10_000
+
+
+def test_recorded_keys_share_files_and_survive_a_replay(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "keys")
+    for batch in (0, 1, 1, 2, MERGED_BATCHES):
+        record_keys(spark.range(batch * 10, batch * 10 + 15).toDF("orderkey"), path, batch, buckets=2)
+    runs = {name for bucket in os.listdir(path) if "=" in bucket for name in os.listdir(os.path.join(path, bucket)) if "=" in name}
+    assert runs == {"_batch=0", f"_batch={MERGED_BATCHES}"}
+    later = range(10 * MERGED_BATCHES, 10 * MERGED_BATCHES + 15)
+    assert sorted(r.orderkey for r in spark.read.parquet(path).collect()) == [*range(35), *later]
+
+
 keys = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3)), max_size=12)
 
 
