@@ -36,6 +36,8 @@ DICTIONARY_BYTES = 8 << 20
 WORD_START = "▁".encode()
 # Words scored together in one recursion.
 LATTICE_WORDS = 1 << 14
+# Places in words whose pieces are looked up at once.
+LOOKUP_PLACES = 1 << 16
 
 
 def _collect_words(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -172,21 +174,29 @@ class Lattice:
         return out
 
     def _forward(self, letters: np.ndarray) -> np.ndarray:
-        """Positions ahead hold the log of the sum over all cuts that reach them."""
+        """Positions ahead hold the log of the sum over all cuts that reach them.
+
+        The pieces that start at a run of places are looked up first, all of one
+        length at a time, so a long word costs one short step per place.
+        """
         n, size = letters.shape
-        reached = [np.full(n, -np.inf) for _ in range(min(self.longest, size) + 1)]
-        reached[0] = np.zeros(n)
-        window = len(reached)
-        for i in range(size):
-            here = reached[i % window]
-            h = np.zeros(n, dtype=np.uint64)
-            for j in range(i, min(size, i + window - 1)):
-                h = h * _HASH_BASE + letters[:, j] + np.uint64(1)
-                score = self.piece_scores(h)
-                slot = (j + 1) % window
-                reached[slot] = np.logaddexp(reached[slot], here + score)
-            here.fill(-np.inf)  # the slot serves the position a window ahead
-        return reached[size % window]
+        codes = np.ascontiguousarray(letters.T).astype(np.uint64) + np.uint64(1)
+        reached = np.full((size + 1, n), -np.inf)
+        reached[0] = 0
+        run = max(1, LOOKUP_PLACES // n)
+        for begin in range(0, size, run):
+            end = min(size, begin + run)
+            longest = min(self.longest, size - begin)
+            scores = np.full((end - begin, longest, n), -np.inf)
+            h = np.zeros((end - begin, n), dtype=np.uint64)
+            for length in range(1, longest + 1):
+                starts = min(end, size - length + 1) - begin  # later ones leave no room for this length
+                h = h[:starts] * _HASH_BASE + codes[begin + length - 1:begin + length - 1 + starts]
+                scores[:starts, length - 1] = self.piece_scores(h.ravel()).reshape(starts, n)
+            for i in range(begin, end):
+                ahead = reached[i + 1:i + 1 + longest]
+                np.logaddexp(ahead, reached[i] + scores[i - begin, :len(ahead)], out=ahead)
+        return reached[size]
 
 
 def lattice_scores(docs: DataFrame, training: Column, model_file: str) -> DataFrame:

@@ -108,6 +108,20 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(lattice.log_likelihood(words), [math.log(total(w)) for w in words])
 
 
+def test_lattice_of_a_long_text_without_spaces():
+    pieces = {bytes([b]): 0.01 for b in range(1, 60)} | {bytes(range(i, i + n)): 0.001 * n for i in range(1, 40) for n in (2, 3, 17)}
+    lattice = Lattice(list(pieces), np.log(list(pieces.values())))
+    word = bytes(range(1, 60)) * 20_000  # over a million bytes
+    reached, scale = [1.0], 0.0  # chance of reaching each of the last places, scaled
+    for at in range(1, 120_001):
+        reached.append(sum(pieces.get(word[at - n:at], 0) * reached[-n] for n in (1, 2, 3, 17) if n <= len(reached)))
+        reached = reached[-17:]
+        if reached[-1] < 1e-100:
+            reached, scale = [r * 1e100 for r in reached], scale - 100 * math.log(10)
+    assert lattice.log_likelihood([word[:120_000]])[0] == pytest.approx(math.log(reached[-1]) + scale, rel=1e-9)
+    assert math.isfinite(lattice.log_likelihood([word])[0])
+
+
 def test_word_model_scores(spark):
     texts = ["The cat sat", "the the\tDOG", None, "", "unseen words here", "x" * 30_000, "cat " * 20_000]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
