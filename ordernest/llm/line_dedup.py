@@ -52,7 +52,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     found = repeated_lines(docs).select(F.col("doc_id").alias("__doc"), F.col("covered").alias("__covered"))
     joined = docs.drop("n_removed").join(found, F.col("doc_id") == F.col("__doc"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__covered", i))
+    # only texts that lose lines are split again; the positions left are found in one pass
+    joined = joined.withColumn("__lines", F.when(F.col("__covered").isNotNull(), F.split("text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__covered")
+    kept = F.transform(left, lambda i: F.col("__lines")[i])
     return joined.select(
         *[F.when(F.col("__covered").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else F.col(c)
           for c in docs.columns if c != "n_removed"],
