@@ -4,8 +4,9 @@ By the q-gram lemma, two strings of length m within k edits share at least
 ``m - q + 1 - k q`` q-grams, and those lie on neighbouring diagonals (text position
 minus item position). So the shared 12-grams of each text and item are counted
 in overlapping bands of diagonals, a band that reaches the bound is a candidate
-region, and an alignment restricted to the band decides it. The benchmark goes
-to every task in blocks of bounded size; texts stay where they are.
+region, and an alignment restricted to the band decides it. Items shorter than a
+gram must stand in the text unchanged, as whole words. The benchmark goes to every
+task in blocks of bounded size; texts stay where they are.
 """
 
 from __future__ import annotations
@@ -46,6 +47,45 @@ def gram_hashes(raw: bytes) -> np.ndarray:
     return (low * _A) ^ (high * _B)
 
 
+def short_hashes(raw: bytes, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes, fewer than a gram's, at every position."""
+    n = len(raw) - size + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    padded = raw + bytes(8)
+    if size >= 8:
+        low, high = (np.ndarray((n,), "<u8", padded, offset, (1,)) for offset in (0, size - 8))
+        return (low * _A) ^ (high * _B)
+    return np.ndarray((n,), "<u8", padded, 0, (1,)) & np.uint64((1 << 8 * size) - 1)
+
+
+def is_word(raw: bytes, start: int, end: int) -> bool:
+    """Whether no letter or digit stands right before or after the range."""
+    before, after = raw[max(start - 4, 0):start].decode("utf-8", "ignore"), raw[end:end + 4].decode("utf-8", "ignore")
+    return not before[-1:].isalnum() and not after[:1].isalnum()
+
+
+class ShortItems:
+    """Benchmark items of fewer bytes than a gram."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.by_size: dict[int, dict[bytes, list[int]]] = {}
+        for item_id, text in items:
+            self.by_size.setdefault(len(text), {}).setdefault(text, []).append(item_id)
+        self.hashes = {size: np.array([short_hashes(t, size)[0] for t in texts]) for size, texts in self.by_size.items()}
+
+    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item_id, start, 0)``: the first place of every item in a text."""
+        for number, text in enumerate(texts):
+            for size, known in self.by_size.items():
+                open_ = dict(known)
+                for start in np.flatnonzero(np.isin(short_hashes(text, size), self.hashes[size])).tolist():
+                    found = text[start:start + size]
+                    if found in open_ and is_word(text, start, start + size):
+                        for item_id in open_.pop(found):
+                            yield number, item_id, start, 0
+
+
 def edit_distance(item: bytes, text: bytes, low: int, high: int, budget: int) -> int | None:
     """Fewest edits that turn ``item`` into a part of ``text``, looking only at
     diagonals ``low`` to ``high``; None if over ``budget``."""
@@ -141,14 +181,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     space and in lower case) and ``edits``.
 
     An item fits if at most 5 % of its bytes are edited; items under 24 bytes
-    must occur unchanged, and those under 12 bytes, like NULL ones, are ignored.
+    must occur unchanged, and those under 12 bytes also as whole words. NULL and
+    empty items are ignored.
     Repeated rows of either table give repeated rows; NULL and empty texts give
     none. Other columns are ignored.
     """
     items, blocks, held = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).toLocalIterator():
         text = normal(bytes(row["text"] or b""))
-        if row["item_id"] is None or len(text) < GRAM_BYTES:
+        if row["item_id"] is None or not text:
             continue
         items.append((row["item_id"], text))
         held += len(text)
@@ -166,9 +207,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search(texts: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = GramIndex(items) if items else None
+        long = [i for i in items if len(i[1]) >= GRAM_BYTES]
+        indexes = [GramIndex(long)] if long else []
+        if len(long) < len(items):
+            indexes.append(ShortItems([i for i in items if len(i[1]) < GRAM_BYTES]))
         for part, chunk in text_chunks(batches, "text"):
-            found = list(index.matches([normal(t) for t in chunk])) if index else []
+            texts = [normal(t) for t in chunk] if indexes else []
+            found = [match for index in indexes for match in index.matches(texts)]
             if found:
                 ids = part.column("doc_id").to_pylist()
                 text, item, start, edits = zip(*found)

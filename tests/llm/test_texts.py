@@ -156,3 +156,25 @@ def test_benchmark_passages_within_the_edit_budget(spark):
     assert found == {(0, 7): 0, (1, 7): 4, (6, 7): 0, (7, 7): 0}
     assert benchmark_matches(docs, benchmark.limit(0)).collect() == []
     assert benchmark_matches(docs.limit(0), benchmark).collect() == []
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    items = ["cat", "été", "Nine bytes", "eleven char", "a", "12345678", "cat", " ", "x" * 12]
+    texts = ["The CAT sat.", "concat cats", "(cat)", "so—cat…", "l'été", "étés", "nine\n bytes", "eleven chars", "eleven char", "a b 12345678", "", None,
+             "word " * 40_000 + "cat", "x" * 13]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(
+        docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+
+    def holds(text: str, item: str) -> bool:
+        text, item = " ".join((text or "").lower().split()), " ".join(item.lower().split())
+        return bool(item) and bool(re.search(re.escape(item) if len(item) >= 12 else rf"(?<!\w){re.escape(item)}(?!\w)", text))
+
+    assert found == {(d, i, 0) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+
+
+def test_long_texts_of_repeated_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text), (2, f"own\n{text}\nlast")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert found == {1: (text, 0), 2: ("own\nlast", 60_000)}
