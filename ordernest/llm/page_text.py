@@ -7,7 +7,7 @@ paragraph left gives points for its length and its commas to the elements around
 it, halved from the second level on, and an element loses the share of its text
 that is links. Lists, tables and quotes count for the element that holds them. The
 best element is the article, widened to the ``article`` or ``main`` element that
-holds it, or else joined by the sections beside it and by the paragraphs, lists and
+holds it and joined by further ``article`` elements of some weight, or else joined by the sections beside it and by the paragraphs, lists and
 tables beside it or further out. All its text is kept.
 """
 
@@ -48,7 +48,7 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 CLOSES |= {t: {"p"} for t in BLOCKS - PARAGRAPHS - {"html", "body"} - set("thead tbody tfoot tr".split())}
 CLOSES |= {t: {"p"} for t in "h1 h2 h3 h4 h5 h6 pre blockquote".split()}
 
-# An element beside the article without a paragraph joins it from this share of its score.
+# From this share of the article's score an element beside it without a paragraph joins it, and so does a further article.
 SIBLING_SHARE = 0.2
 _WORDS = re.compile("[a-z]+")
 # Names such as "with-sidebar" and "menu-open", which tell what else the page has.
@@ -226,12 +226,18 @@ def main_text(html: str) -> str:
     while outer.tag not in WHOLE and outer.parent.chars == outer.chars:
         outer = outer.parent  # nothing stands beside it
     around = set() if outer.tag in WHOLE else set(outer.parent.path())
+    whole = {outer}
+    if outer.tag == "article":
+        whole |= {e for e in tree.articles if e.tag == "article" and 2 * e.link_chars <= e.chars
+                  and e.score and value(e) >= SIBLING_SHARE * value(outer)}
 
     def kept(holder: _Element) -> bool:
         beside = None
         for element in holder.path():
-            if element is outer:
+            if element in whole:
                 return True
+            if element.tag == "article" and outer.tag != "article" and 2 * element.link_chars > element.chars:
+                return False  # a pointer to another page
             if element in around:
                 break
             beside = element

@@ -74,6 +74,16 @@ def test_text_beside_the_longest_part_is_kept(part, page):
     assert len(text) > 5
 
 
+@pytest.mark.parametrize("page", ["{}", "<main>{}</main>", "<div><h1>Site</h1><div>{}</div></div>"])
+def test_all_articles_of_a_page_are_kept(page):
+    teaser = '<article><h3><a href="/">Other matter</a></h3></article>'
+    comment = f'<article class="comment">{SIDE}</article>'
+    parts = [f"<article><h2>Part {i}</h2>{(4 - i) * WORDS}</article>" for i in range(3)]
+    text = main_text(page.format("".join(parts) + teaser + comment + f'<div class="related"><article>{SIDE}</article></div>'))
+    assert text.count("A paragraph") == 4 + 3 + 2 and "Other matter" not in text
+    assert [b for b in text.split("\n\n") if b.startswith("Part")] == ["Part 0", "Part 1", "Part 2"]
+
+
 def test_layout_table_gives_its_text_column():
     menu = 5 * '<a href="/">Other matter</a> '
     assert main_text(f"<table><tr><td>{menu}</td><td><h1>Heading</h1>{3 * WORDS}</td></tr></table>").count("Other matter") == 0
