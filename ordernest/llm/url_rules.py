@@ -2,8 +2,10 @@
 
 Two kinds of rules share one index. A *site rule* like ``example.net/en/`` fits a
 host with all its subdomains and a path prefix; the longest fitting one decides.
-A *pattern* is text in which ``*`` stands for anything; patterns block what no
-site rule decides. Each rule is filed under that of its words (runs of letters
+A *pattern* is text that may stand anywhere in host and path, whatever its case;
+patterns block what no site rule decides. In a pattern ``*`` stands for anything and
+``^`` for a separator or the end; ``|`` at either end ties it to that end of the
+address, and ``||`` in front to the start of a part of the host. Each rule is filed under that of its words (runs of letters
 and digits) which the urls themselves hold least often. A url fetches the rules
 filed under its own words, and only those run their regular expression, so the
 cost of a url hardly depends on the number of rules.
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +25,14 @@ from pyspark.sql import functions as F
 from ordernest.sources.tables import read_table
 
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Addresses of adverts, trackers and adult or gambling sites.
+# Addresses of adverts, trackers, link farms and adult or gambling sites.
 BLOCKED_PATTERNS = [
-    "/ads/", "/adserver/", "/banners/", "/popunder/", "/tracking/*pixel", "/casino/", "/porn/", "/xxx/", ".casino/", ".porn/", ".xxx/",
+    "||ads.", "||ad.", "||adserver.", "||adservice.", "||banners.", "/ads/", "/adserver/", "/adverts/", "/banners/", "/popunder/",
+    "/popup/ad", "/sponsored-links/",
+    "||tracker.", "||tracking.", "||pixel.", "/tracking/*pixel", "/pixel.gif|", "/beacon.gif|", "/webbug.",
+    "/link-exchange^", "/linkfarm^", "/free-backlinks^",
+    "||casino.", ".casino/", "/casino/", "/online-casino^", "/sports-betting^", "/slot-machines^", ".bet/", ".poker/",
+    "||porn.", "||xxx.", ".porn/", ".xxx/", ".adult/", ".sex/", "/porn/", "/xxx/", "/sex-videos^", "/escorts^",
 ]
 
 _UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -42,38 +50,50 @@ def rule_words(rule: str, site: bool) -> list[str]:
 
 def count_words(urls: DataFrame, words: Sequence[str]) -> dict[str, int]:
     """How many urls hold each of ``words``: a table no longer than the rules."""
-    found = urls.select(F.explode(F.array_intersect(
-        F.split(F.lower("url"), "[^a-z0-9]+"), F.array(*map(F.lit, words)).cast("array<string>"))).alias("word"))
-    return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
+    known = F.broadcast(urls.sparkSession.createDataFrame([(w,) for w in words], "word string"))
+    held = urls.select(F.explode(F.array_distinct(F.split(F.lower("url"), "[^a-z0-9]+"))).alias("word"))
+    return {r["word"]: r["count"] for r in held.join(known, "word").groupBy("word").count().collect()}
+
+
+@cache
+def rule_regex(rule: str, site: bool) -> re.Pattern:
+    """What a rule's address (a pattern's in lower case) must match from its start."""
+    if site:
+        host, slash, path = rule.partition("/")
+        return re.compile(r"(?:[^/]*\.)?" + re.escape(host.translate(_UPPER) + slash + path))
+    text, start, end = rule.translate(_UPPER), ".*?", ""
+    if text.startswith("||"):
+        text, start = text[2:], r"(?:[^/]*\.)?"
+    elif text.startswith("|"):
+        text, start = text[1:], ""
+    if text.endswith("|"):
+        text, end = text[:-1], r"\Z"
+    special = {"*": ".*?", "^": r"(?:[^a-z0-9_.%-]|\Z)"}
+    return re.compile(start + "".join(special.get(c) or re.escape(c) for c in text) + end, re.DOTALL)
 
 
 class RuleIndex:
     """Rules by their rarest word; rules without a usable word are tried on every url."""
 
     def __init__(self, site_rules: Mapping[str, str], patterns: Sequence[str], counts: Mapping[str, int]):
-        self.by_word: dict[str, list[tuple]] = defaultdict(list)
-        self.always: list[tuple] = []
+        self.by_word: dict[str, list[tuple[str, bool]]] = defaultdict(list)
+        self.always: list[tuple[str, bool]] = []
         for site, rules in ((True, site_rules), (False, patterns)):
             for rule in rules:
-                if site:
-                    host, slash, path = rule.partition("/")
-                    regex = r"(?:[^/]*\.)?" + re.escape(host.translate(_UPPER) + slash + path)
-                else:
-                    regex = ".*?" + ".*?".join(map(re.escape, rule.split("*")))
-                entry = (site, rule, re.compile(regex, re.DOTALL))
                 words = rule_words(rule, site)
                 if words:
-                    self.by_word[min(words, key=lambda w: (counts.get(w, 0), -len(w), w))].append(entry)
+                    self.by_word[min(words, key=lambda w: (counts.get(w, 0), -len(w), w))].append((rule, site))
                 else:
-                    self.always.append(entry)
+                    self.always.append((rule, site))
 
     def fitting(self, host: str, path: str) -> tuple[str | None, str | None]:
         """The longest site rule and the first pattern that fit, or None."""
         address = host + path
+        lower = address.translate(_UPPER)
         rules = [*self.always]
-        for word in set(_WORD.findall(address.translate(_UPPER))):
+        for word in set(_WORD.findall(lower)):
             rules += self.by_word.get(word, ())
-        fits = [(site, rule) for site, rule, regex in rules if regex.match(address)]
+        fits = [(site, rule) for rule, site in rules if rule_regex(rule, site).match(address if site else lower)]
         return (max((r for site, r in fits if site), key=lambda r: (len(r), r), default=None),
                 min((r for site, r in fits if not site), default=None))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordernest.llm.one_bit_search import nearest
 from ordernest.llm.page_text import extract_text, main_text
-from ordernest.llm.url_rules import judge_urls
+from ordernest.llm.url_rules import RuleIndex, judge_urls, rule_words
 
 # A page made up for the test.
 PAGE = """<html><head><title>Title</title><style>p {{ color: red }}</style><script>var a = "<p>no</p>";</script></head><body>
@@ -107,6 +107,38 @@ def test_site_rules_and_patterns(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict), urls[r.page_id]
 
 
+@pytest.mark.parametrize("pattern, fits, others", [
+    ("/ads/", ["a.net/ADS/x", "a.net/x/ads/"], ["a.net/ads", "a.net/loads/", "ads"]),
+    ("||ads.", ["ads.a.net/", "x.Ads.net"], ["loads.a.net/", "a.net/ads.html", "a.net/x.ads.html"]),
+    ("|a.net^", ["a.net", "a.net/x"], ["b.a.net/", "a.network/", "a.net.org/"]),
+    ("/x.gif|", ["a.net/x.gif"], ["a.net/x.gif/y", "a.net/xxgif"]),
+    ("/bet^*win", ["a.net/bet/we/win", "a.net/bet/winter"], ["a.net/better/win", "a.net/bet-win", "a.net/bet"]),
+    ("*", ["", "a.net"], []),
+])
+def test_pattern_syntax(pattern, fits, others):
+    index = RuleIndex({}, [pattern, "never/"], {})
+    for address in fits + others:
+        host, slash, path = address.partition("/")
+        assert index.fitting(host.lower(), slash + path)[1] == (pattern if address in fits else None), address
+
+
+def test_rules_are_found_through_their_words(spark):
+    """Many rules give what trying each of them on every url gives."""
+    rng = random.Random(4)
+    parts = ["ads", "x", "shop", "a1", "news", "é"]
+    drawn = ["".join(rng.choice(["|", "||", ""]) if i == 0 else rng.choice(["*", "^", "/", ".", rng.choice(parts), rng.choice(parts)])
+                        for i in range(rng.randint(2, 6))) for _ in range(800)]
+    patterns = [p for p in drawn if rule_words(p, False)]
+    urls = ["https://" + ".".join(rng.choices(parts, k=2)) + "/" + rng.choice("/-.").join(rng.choices(parts, k=3)).upper() for _ in range(60)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {}, patterns).collect()
+    each = RuleIndex({}, [], {})
+    each.always = [(p, False) for p in patterns]
+    assert [r.pattern for r in sorted(found)] == [each.fitting(r.host, r.path)[1] for r in sorted(found)]
+    assert {r.verdict for r in found} == {"allow", "block"}
+    assert rule_words("||ads.x*y^z/", False) == ["ads", "z"]
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 32))
