@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordernest.llm.one_bit_search import nearest
+from ordernest.llm.one_bit_search import distance_bounds, encode, nearest, rotations
 from ordernest.llm.page_text import extract_text, main_text
 from ordernest.llm.url_rules import RuleIndex, judge_urls, rule_words
 
@@ -163,3 +163,18 @@ def test_nearest_vectors(spark):
     few = spark.createDataFrame(rows[:3], df.schema)
     assert nearest(few, F.col("vec_id") == 0).count() == 2
     assert nearest(few.limit(0), F.col("vec_id") == 0).count() == 0
+    doubles = few.select("vec_id", F.col("embedding").cast("array<double>"))
+    assert nearest(doubles, F.col("vec_id") == 0).collect() == nearest(few, F.col("vec_id") == 0).collect()
+
+
+@pytest.mark.parametrize("dim", [3, 64, 700])
+def test_bounds_hold_and_leave_few_vectors(dim):
+    rng = np.random.default_rng(5)
+    vectors, queries = rng.normal(size=(3000, dim)), rng.normal(size=(40, dim))
+    codes, norms, follows = encode(vectors)
+    signs = np.unpackbits(codes, axis=1, count=rotations(dim).shape[1]).astype(np.float32) * 2 - 1
+    low, high = distance_bounds(signs, norms, follows, queries)
+    exact = ((vectors[None] - queries[:, None]) ** 2).sum(axis=2)
+    assert ((low <= exact) & (exact <= high)).mean() > 0.97
+    if dim == 64:
+        assert (low <= np.partition(high, 9, axis=1)[:, 9:10]).mean() < 0.2
