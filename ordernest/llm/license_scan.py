@@ -13,6 +13,7 @@ runs pass through the automaton.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -26,22 +27,52 @@ from ordernest.sources.tables import read_table
 # Phrases that name a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices by which texts and source files declare a licence.
+_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met"""
+_GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General Public License
+as published by the Free Software Foundation"""
+
+# Licence texts, and the notices by which texts and source files declare a licence.
 TEMPLATES = {
-    "apache": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met"],
+    "agpl": [_GNU_NOTICE.format(work="program", name="Affero "),
+             "This work is licensed under the GNU Affero General Public License, version 3."],
+    "apache": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License.""", """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""],
+    "bsd": [_BSD_CONDITIONS, _BSD_CONDITIONS + """: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name
+of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without
+specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY,
+OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""],
     "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "gpl": [_GNU_NOTICE.format(work="program", name=""), "This work is licensed under the GNU General Public License, version 3."],
+    "isc": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies."""],
+    "lgpl": [_GNU_NOTICE.format(work="library", name="Lesser "),
+             "This work is licensed under the GNU Lesser General Public License, version 3."],
     "mit": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. """ + _AS_IS],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "reserved": ["All rights reserved."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 # Words of the shortest run that a chain uses, words between two runs of a chain
@@ -148,7 +179,11 @@ class LicenseAutomaton:
         return phrases, runs
 
     def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains of runs as ``(label, start, end, cover)`` where they cover enough of a template."""
+        """Chains of runs as ``(label, start, end, cover)`` where they cover enough of a template.
+
+        Licences share wording. Where a chain lies mostly within one that matches more
+        words, only the other stays.
+        """
         open_: dict[int, tuple[int, int, int, int]] = {}  # template: text start, text end, template end, words covered
         found = []
 
@@ -156,7 +191,7 @@ class LicenseAutomaton:
             start, end, _, covered = open_.pop(template)
             cover = covered / len(self.templates[template][1])
             if cover >= LEAST_COVER:
-                found.append((self.templates[template][0], start, end, cover))
+                found.append((covered, cover, self.templates[template][0], start, end))
 
         for start, size, state in sorted(runs):
             for template, at in sorted(self.ends[state]):
@@ -170,7 +205,14 @@ class LicenseAutomaton:
                 open_[template] = (start, start + size, at, size)
         for template in list(open_):
             close(template)
-        return sorted(found, key=lambda s: (s[1], s[2], s[0]))
+        best: list[tuple[str, int, int, float]] = []  # apart from each other, but for less than half a chain
+        starts: list[int] = []
+        for _, cover, label, start, end in sorted(found, key=lambda s: (-s[0], -s[1], s[2:])):
+            at = bisect(starts, start)
+            if all(2 * (min(end, e) - max(start, b)) < end - start for _, b, e, _ in best[max(at - 2, 0):at + 2]):
+                best.insert(at, (label, start, end, cover))
+                starts.insert(at, start)
+        return sorted(best, key=lambda s: (s[1], s[2], s[0]))
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,

@@ -12,10 +12,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordernest.llm import decontaminate
 from ordernest.llm.decontaminate import benchmark_matches
 from ordernest.llm.language_id import SAMPLE_TEXTS, identify_language, sample_candidates
 from ordernest.llm.lattice_score import Lattice, lattice_scores
-from ordernest.llm.license_scan import scan_licenses
+from ordernest.llm.license_scan import TEMPLATES, scan_licenses
 from ordernest.llm.line_dedup import remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, score string"
@@ -25,6 +26,19 @@ def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
+def test_every_licence_is_told_from_those_with_like_wording(spark):
+    texts = [(label, t) for label, ts in TEMPLATES.items() for t in ts]
+    texts += [("lgpl", TEMPLATES["lgpl"][0].replace("library", "program")), ("agpl", TEMPLATES["agpl"][0].replace(":", ";").lower())]
+    rows = [(i, f"Words before. {t} Words after.", "x") for i, (_, t) in enumerate(texts)]
+    rows.append((len(texts), f" {'word ' * 9}".join(t for _, t in texts), "x"))
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, (label, text) in enumerate(texts):
+        assert [s.label for s in found[i].spans] == [label], text
+        assert (found[i].spans[0].first_word, found[i].spans[0].end_word) == (2, found[i].n_words - 2) or i >= len(texts) - 2
+    assert [s.label for s in found[len(texts)].spans] == [label for label, _ in texts]
+    assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_licence_phrases_and_notices(spark):
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
@@ -158,6 +172,16 @@ def test_benchmark_passages_within_the_edit_budget(spark):
     assert benchmark_matches(docs.limit(0), benchmark).collect() == []
 
 
+def test_benchmark_in_several_blocks(spark, monkeypatch):
+    items = [(i, f"item number {i} of this benchmark {i * 7919}") for i in range(9)]
+    docs = spark.createDataFrame([(i, " and ".join(t for _, t in items[i::3]), "x") for i in range(3)], SCHEMA)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(benchmark_matches(docs, benchmark).collect())
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
+    assert sorted(benchmark_matches(docs, benchmark).collect()) == whole
+    assert {(r.doc_id, r.item_id) for r in whole if r.edits == 0} == {(i % 3, i) for i in range(9)}
+
+
 def test_short_benchmark_items_match_as_whole_words(spark):
     items = ["cat", "été", "Nine bytes", "eleven char", "a", "12345678", "cat", " ", "x" * 12]
     texts = ["The CAT sat.", "concat cats", "(cat)", "so—cat…", "l'été", "étés", "nine\n bytes", "eleven chars", "eleven char", "a b 12345678", "", None,
