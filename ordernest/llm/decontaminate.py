@@ -12,6 +12,7 @@ task in blocks of bounded size; texts stay where they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordernest.llm.wordhash import text_chunks
+from ordernest.session import stored
 from ordernest.sources.tables import read_table
 
 GRAM_BYTES = 12
@@ -183,26 +185,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item fits if at most 5 % of its bytes are edited; items under 24 bytes
     must occur unchanged, and those under 12 bytes also as whole words. NULL and
     empty items are ignored.
+    A benchmark over ``BLOCK_BYTES`` is compared block by block, each block's matches
+    written to the checkpoint folder, so that only one block is held at a time.
     Repeated rows of either table give repeated rows; NULL and empty texts give
     none. Other columns are ignored.
     """
-    items, blocks, held = [], [], 0
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    items, held, done = [], 0, []
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).toLocalIterator():
         text = normal(bytes(row["text"] or b""))
         if row["item_id"] is None or not text:
             continue
-        items.append((row["item_id"], text))
-        held += len(text)
         if held >= BLOCK_BYTES:
-            blocks.append(items)
+            done.append(stored(_search(texts, items), "benchmark_matches"))
             items, held = [], 0
-    blocks.append(items)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    found = [_search(texts, block) for block in blocks if block or len(blocks) == 1]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        items.append((row["item_id"], text))
+        held += len(text)
+    return reduce(DataFrame.unionByName, done, _search(texts, items))
 
 
 def _search(texts: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
