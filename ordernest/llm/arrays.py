@@ -9,8 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordernest.session import stored
+
 # Tasks that add up arrays side by side before the last one combines them.
 PARTIAL_SUMS = 32
+# Bytes of an Arrow batch on its way to Python. Spark's own limit lets each task hold
+# several times 64 MB outside its heap when rows are long.
+BATCH_BYTES = 4 << 20
 
 
 def flat(value: pa.Scalar, dtype) -> np.ndarray:
@@ -43,3 +48,14 @@ def summed_arrays(df: DataFrame, column: str, size: int) -> np.ndarray:
     for row in rows:
         total += np.frombuffer(row["total"], dtype=np.int64)
     return total
+
+
+def stored_in_small_batches(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`stored`, for a table whose Arrow functions read long rows."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(key)
+    conf.set(key, str(BATCH_BYTES))
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
