@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ordernest.functions.dates import delivery_delay, parse_date
 from ordernest.plans.sqltext import ymd
@@ -64,6 +65,7 @@ class StreamPaths:
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rows of the ``<table>*.parquet`` files of ``folder`` as a stream, oldest file first.
+    A folder of that name counts with all its files, whatever they are called.
 
     Each row carries its file and row position (``_file``, ``_row``), which
     identify it across replays, and the time of its file (``_arrived``).
@@ -73,8 +75,7 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
     return stream.select("*", F.col("_metadata.file_modification_time").alias("_arrived"),
                          F.col("_metadata.file_path").alias("_file"),
@@ -87,6 +88,12 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _result(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
+    """The result table; without rows, if none has arrived."""
+    table = read_keyed_table(spark, paths.table)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def _start(stream: DataFrame, sink, paths: StreamPaths, mode: str, once: bool,
            interval: str = "1 minute") -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
@@ -107,7 +114,7 @@ def late_lines_by_receipt_day(spark: SparkSession, folder: str, paths: StreamPat
     if not once:
         return query
     _run(query)
-    return read_keyed_table(spark, paths.table)
+    return _result(spark, paths, counts.schema)
 
 
 def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
@@ -180,10 +187,7 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths
     if not once:
         return query
     _run(query)
-    table = read_keyed_table(spark, paths.table)
-    if table is None:
-        return spark.createDataFrame([], LINEITEM)
-    return table.select(*line_cols)
+    return _result(spark, paths, LINEITEM).select(*line_cols)
 
 
 def record_keys(new_keys: DataFrame, path: str, batch_id: int, buckets: int) -> None:

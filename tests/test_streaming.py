@@ -115,6 +115,31 @@ def test_jobs_over_a_table_folder(spark, job):
     assert job(spark, data_dir("sf0.001")).count() > 0
 
 
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_late_lines_by_receipt_day_job, "dss_lineitem"),
+    (jobs.stream_quarantine_orphan_lines_job, "dss_lineitem")])
+def test_a_table_may_be_a_folder_of_files(spark, tmp_dir, job, table):
+    """Also one whose files do not carry the table's name."""
+    source = data_dir("sf0.001")
+    whole, parts = os.path.join(tmp_dir, "file"), os.path.join(tmp_dir, "folder")
+    os.makedirs(whole)
+    os.makedirs(os.path.join(parts, f"{table}.parquet"))
+    rows = pq.read_table(os.path.join(source, f"{table}.parquet"))
+    pq.write_table(rows, os.path.join(whole, f"{table}.parquet"))
+    for i in range(2):
+        pq.write_table(rows.slice(i * rows.num_rows // 2, (i + 1) * rows.num_rows // 2 - i * rows.num_rows // 2),
+                       os.path.join(parts, f"{table}.parquet", f"part-{i}.parquet"))
+    found, expected = job(spark, parts), job(spark, whole)
+    assert found.count() > 0
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(*found.columns).collect()))
+
+
+@pytest.mark.parametrize("job", [jobs.late_lines_by_receipt_day,
+                                 jobs.quarantine_orphan_lines])
+def test_no_files_yet_gives_an_empty_table(spark, tmp_dir, job):
+    assert job(spark, tmp_dir, jobs.StreamPaths(f"{tmp_dir}/ck", f"{tmp_dir}/table")).count() == 0
+
+
 def test_continuous_mode_returns_the_running_query(spark, tmp_dir):
     source = data_dir("odd")
     arrive = os.path.join(tmp_dir, "arrive")
