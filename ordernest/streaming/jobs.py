@@ -145,7 +145,7 @@ def order_upserts(spark: SparkSession, folder: str, paths: StreamPaths,
     if not once:
         return query
     _run(query)
-    return read_keyed_table(spark, paths.table)
+    return _result(spark, paths, typed.drop(*ARRIVAL).schema)
 
 
 def quarantine_orphan_lines(spark: SparkSession, folder: str, paths: StreamPaths,
