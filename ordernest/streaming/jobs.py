@@ -131,7 +131,7 @@ def supplier_delay_totals(spark: SparkSession, folder: str, paths: StreamPaths,
     if not once:
         return query
     _run(query)
-    return read_keyed_table(spark, paths.table)
+    return _result(spark, paths, totals.schema)
 
 
 def order_upserts(spark: SparkSession, folder: str, paths: StreamPaths,

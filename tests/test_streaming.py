@@ -116,7 +116,7 @@ def test_jobs_over_a_table_folder(spark, job):
 
 
 @pytest.mark.parametrize("job, table", [
-    (jobs.stream_late_lines_by_receipt_day_job, "dss_lineitem"),
+    (jobs.stream_late_lines_by_receipt_day_job, "dss_lineitem"), (jobs.stream_supplier_delay_totals_job, "dss_lineitem"),
     (jobs.stream_order_upserts_job, "dss_order"), (jobs.stream_quarantine_orphan_lines_job, "dss_lineitem")])
 def test_a_table_may_be_a_folder_of_files(spark, tmp_dir, job, table):
     """Also one whose files do not carry the table's name."""
@@ -134,7 +134,7 @@ def test_a_table_may_be_a_folder_of_files(spark, tmp_dir, job, table):
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(*found.columns).collect()))
 
 
-@pytest.mark.parametrize("job", [jobs.late_lines_by_receipt_day, jobs.order_upserts,
+@pytest.mark.parametrize("job", [jobs.late_lines_by_receipt_day, jobs.supplier_delay_totals, jobs.order_upserts,
                                  jobs.quarantine_orphan_lines])
 def test_no_files_yet_gives_an_empty_table(spark, tmp_dir, job):
     assert job(spark, tmp_dir, jobs.StreamPaths(f"{tmp_dir}/ck", f"{tmp_dir}/table")).count() == 0
