@@ -27,6 +27,7 @@ def write_table(
     table: str | None = None,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    compression: str | None = None,
 ) -> None:
     """Create the table if needed and replace its contents with ``df``.
 
@@ -36,12 +37,15 @@ def write_table(
     the current version moved aside to ``<path>.previous-<id>`` (kept for
     rollback, never deleted here) and the staging folder renamed to ``path``.
     On object stores the renames are copies, so the switch is not atomic there.
+    ``compression`` names the codec of the files (default: the format's own).
     """
     if (path is None) == (table is None):
         raise ValueError("give exactly one of path and table")
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     if table is not None:
         writer.saveAsTable(table)
         return
@@ -57,10 +61,11 @@ def write_table(
         raise OSError(f"could not move {staging} to {path}")
 
 
-def write_text(df: DataFrame, path: str) -> None:
+def write_text(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write one nested record per line as JSON Lines (NULL fields omitted),
-    replacing the table at ``path`` as :func:`write_table` does."""
-    write_table(df, path=path, fmt="json")
+    replacing the table at ``path`` as :func:`write_table` does. Every record repeats
+    the field names, so the files are compressed; ``none`` leaves them plain."""
+    write_table(df, path=path, fmt="json", compression=compression)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str | list[str] = "orderdate", fmt: str = "parquet") -> None:

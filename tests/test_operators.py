@@ -190,6 +190,16 @@ def test_sinks(spark, tmp_dir):
     assert back.count() == 1
 
 
+def test_text_lines_are_compressed(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "j")
+    df = spark.range(5000, numPartitions=1).select("id", F.lit("x").alias("customer_region"))
+    write_text(df, path)
+    lines = sorted(r.value for r in spark.read.text(path).collect())
+    assert lines == sorted(f'{{"id":{i},"customer_region":"x"}}' for i in range(5000))
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    assert 4 * size < sum(map(len, lines))
+
+
 def test_year_prefilter_keeps_every_later_date(spark):
     from ordernest.functions.dates import on_or_after_year_text
     texts = ["2023-12-31", "2024-1-1", "2024-01-01", "2024-3-5", "2025-01-01", "2024-02-30", "bad", None]
