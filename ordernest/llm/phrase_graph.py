@@ -15,11 +15,11 @@ flow to one edge.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +41,10 @@ UNKNOWN = "und"
 # Scores are whole numbers of this part of one.
 SCALE = 1_000_000
 
-# Distinct phrases that a task holds before it passes their counts on.
-HELD_PHRASES = 300_000
+# Phrases that a task holds before it passes their counts on.
+HELD_PHRASES = 2_000_000
+# Words of text whose phrases are added up together.
+BUCKET_WORDS = 2_000_000
 
 # Counters of word pairs, one byte each: the one table that goes to every task.
 PAIR_COUNTERS = 1 << 24
@@ -66,50 +68,69 @@ def _pair_counters(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs, (mixed & np.uint64(PAIR_COUNTERS - 1)).astype(np.int64)
 
 
-def frequent_pairs(docs: DataFrame, least_count: int) -> np.ndarray:
-    """For every counter, whether its word pairs can occur ``least_count`` times.
+def frequent_pairs(docs: DataFrame, least_count: int) -> tuple[np.ndarray, int]:
+    """For every counter, whether its word pairs can occur ``least_count`` times; and the
+    number of words.
 
     Pairs that share a counter are added up, so none is missed. In a corpus with far more
     different pairs than counters most pass: the phrases stay the same, but more are moved."""
     limit = min(least_count, 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(PAIR_COUNTERS, np.uint8)
+        total, words = np.zeros(PAIR_COUNTERS, np.uint8), 0
         for _, texts in text_chunks(batches, "text"):
-            at, n = np.unique(_pair_counters(word_hashes(_pieces(texts))[0])[1], return_counts=True)
+            hashes = word_hashes(_pieces(texts))[0]
+            words += len(hashes)
+            at, n = np.unique(_pair_counters(hashes)[1], return_counts=True)
             total[at] = np.minimum(total[at] + n, limit)
-        if total.any():
+        if words:
             packed = [zlib.compress(part, 1) for part in total.reshape(COUNTER_SLICES, -1)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_SLICES), pa.int32()), binary(packed)], names=["slice", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_SLICES), pa.int32()), binary(packed),
+                                              pa.array([words] * COUNTER_SLICES, pa.int64())], names=["slice", "counts", "words"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(PAIR_COUNTERS // COUNTER_SLICES, np.uint16)
+        total, words = np.zeros(PAIR_COUNTERS // COUNTER_SLICES, np.uint16), 0
         for batch in batches:
+            words += pc.sum(batch.column("words")).as_py()
             for counts in batch.column("counts"):
                 total = np.minimum(total + np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint8), limit)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), binary([np.packbits(total >= limit)])], names=["slice", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), binary([np.packbits(total >= limit)]),
+                                          pa.array([words], pa.int64())], names=["slice", "counts", "words"])
 
-    schema = "slice int, counts binary"
-    found = np.zeros((COUNTER_SLICES, PAIR_COUNTERS // COUNTER_SLICES // 8), np.uint8)
+    schema = "slice int, counts binary, words long"
+    found, words = np.zeros((COUNTER_SLICES, PAIR_COUNTERS // COUNTER_SLICES // 8), np.uint8), 0
     for row in docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect():
-        found[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
-    return found.reshape(-1)
+        found[row["slice"]], words = np.frombuffer(row["counts"], np.uint8), row["words"]
+    return found.reshape(-1), words
 
 
 def edge_counts(docs: DataFrame, most_words: int, least_count: int) -> DataFrame:
-    """``lang, phrase, n``: for every word of every text, the phrase of up to ``most_words``
-    words that starts there, as far as its pairs can be frequent. Counts are added up within
-    tasks only."""
-    pairs_found = frequent_pairs(docs, least_count)
+    """``lang, phrase, n``: the phrases of up to ``most_words`` words that start at the words of
+    the texts, as far as their pairs can be frequent, with their counts.
+
+    Phrases are dealt out by their first two words. On their way they are packed into sorted,
+    compressed lists, which take far less room than rows. Phrases with the same first two
+    words leave in one partition."""
+    pairs_found, total_words = frequent_pairs(docs, least_count)
+    buckets = -(-total_words // BUCKET_WORDS) or 1
+
+    def packed(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        keys = ["bucket", "lang", "phrase"]
+        counted = pa.concat_tables(held).group_by(keys).aggregate([([], "count_all")])
+        counted = counted.sort_by([(k, "ascending") for k in keys]).combine_chunks()
+        lists = counted.group_by(keys[:2], use_threads=False).aggregate([([], "count_all")])
+        ends = np.cumsum(lists["count_all"].to_numpy())
+        phrases, n = counted["phrase"], counted["count_all"].to_numpy()
+        for first in range(0, len(ends), 1000):
+            spans = [(ends[i - 1] if i else 0, ends[i]) for i in range(first, min(first + 1000, len(ends)))]
+            part = lists.slice(first, len(spans)).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [part["bucket"].chunk(0), part["lang"].chunk(0),
+                 binary([zlib.compress(b"\n".join(phrases.slice(i, j - i).to_pylist()), 1) for i, j in spans]),
+                 binary([zlib.compress(n[i:j].tobytes(), 1) for i, j in spans])], names=["bucket", "lang", "phrases", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, phrases in held.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(phrases), pa.string()), pa.array(list(phrases), pa.binary()).cast(pa.string()),
-                     pa.array(phrases.values(), pa.int64())], names=["lang", "phrase", "n"])
-
-        held: dict = defaultdict(Counter)
+        held: list[pa.Table] = []
         for part, texts in text_chunks(batches, "text"):
             hashes, ends, words = word_spans(_pieces(texts))
             pairs, counters = _pair_counters(hashes)
@@ -120,24 +141,40 @@ def edge_counts(docs: DataFrame, most_words: int, least_count: int) -> DataFrame
             for i in range(most_words - 1):
                 going = going & frequent[i:i + len(words)]
                 size += going
-            names = part.column("lang").dictionary_encode()
-            lang_at = np.repeat(names.indices.to_numpy(), np.diff(ends, prepend=0))
-            for i, lang in enumerate(names.dictionary.to_pylist()):
-                for n in range(1, most_words + 1):
-                    at = np.flatnonzero((size == n) & (lang_at == i))
-                    held[lang].update(map(b" ".join, zip(*[words[at + k] for k in range(n)])))
-            if sum(map(len, held.values())) > HELD_PHRASES:
-                yield from counted()
-                held.clear()
-        yield from counted()
+            starts = hashes.copy()
+            starts[:-1] ^= np.where(size[:-1] > 1, mix(hashes[1:], 1), np.uint64(0))
+            bucket = (mix(starts, 3) % np.uint64(buckets)).astype(np.int32)
+            lang = part.column("lang").take(pa.array(np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))))
+            words = pa.array(words, pa.binary())
+            for n in range(1, most_words + 1):
+                at = np.flatnonzero(size == n)
+                phrase = pc.binary_join_element_wise(*[words.take(pa.array(at + k)) for k in range(n)], b" ")
+                held.append(pa.table({"bucket": bucket[at], "lang": lang.take(pa.array(at)), "phrase": phrase}))
+            if sum(map(len, held)) > HELD_PHRASES:
+                yield from packed(held)
+                held = []
+        if held:
+            yield from packed(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for lang, phrases, counts in zip(*[batch.column(c) for c in ("lang", "phrases", "counts")]):
+                phrases = pa.array(zlib.decompress(phrases.as_buffer()).split(b"\n"), pa.binary())
+                n = np.frombuffer(zlib.decompress(counts.as_buffer()), np.int64)
+                held.append(pa.table({"lang": pa.repeat(lang, len(n)), "phrase": phrases, "n": n}))
+        edges = pa.concat_tables(held).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        edges = edges.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+        yield from edges.set_column(1, "phrase", edges["phrase"].cast(pa.string())).to_batches(max_chunksize=10_000)
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long")
+    lists = docs.mapInArrow(run, "bucket int, lang string, phrases binary, counts binary")
+    return lists.groupBy("bucket").applyInArrow(add, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, most_words: int, least_count: int) -> DataFrame:
     """``lang, phrase, n`` of all phrases up to ``most_words`` words with at least
     ``least_count`` occurrences; the empty phrase counts all words of a language."""
-    edges = edge_counts(docs, most_words, least_count).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    edges = edge_counts(docs, most_words, least_count)
     # a node's flow: every edge adds to the phrases that it begins with
     starts = [F.substring_index("phrase", " ", k) for k in range(most_words)]
     frequent = (F.size(F.split("phrase", " ")) == most_words) & (F.col("n") >= least_count)

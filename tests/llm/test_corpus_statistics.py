@@ -100,6 +100,17 @@ def test_longer_phrases(spark):
     assert "in spite of" not in found and "the rain" not in found
 
 
+def test_phrases_leave_counted_and_by_their_first_words(spark):
+    texts = [("one two three. one two four. five", lang) for lang in ("en", "de")] * 20
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(8)
+    edges = phrase_graph.edge_counts(docs.withColumn("text", F.col("text").cast("binary")), 3, 10)
+    rows = edges.withColumn("place", F.spark_partition_id()).collect()
+    assert {(r["lang"], r["phrase"]): r["n"] for r in rows if r["lang"] == "en"} == {
+        ("en", p): n for p, n in {"one two three": 20, "one two four": 20, "two three": 20, "two four": 20, "three": 20, "four": 20, "five": 20}.items()}
+    assert len(rows) == 14
+    assert len({r["place"] for r in rows if r["phrase"].startswith("one two")}) == 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
