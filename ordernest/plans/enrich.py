@@ -11,6 +11,8 @@ dominant supplier.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,10 @@ def orders_enriched(order: DataFrame, customer: DataFrame, nation: DataFrame, re
     return left_join_first(orders, buyers, "custkey").select(*ORDER_COLUMNS)
 
 
-def line_items(lineitem: DataFrame) -> DataFrame:
+def line_items(lineitem: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Line-item fields renamed without their prefix, dates parsed (invalid
-    text fails the job) and ``delay`` derived; keys kept for the joins."""
+    text fails the job) and ``delay`` derived; keys kept for the joins, and
+    the columns in ``keep`` as they are."""
     commit = parse_date_strict("l_commitdate")
     receipt = parse_date_strict("l_receiptdate")
     return lineitem.select(
@@ -60,7 +63,7 @@ def line_items(lineitem: DataFrame) -> DataFrame:
         F.col("l_linestatus").alias("linestatus"),
         parse_date_strict("l_shipdate").alias("shipdate"), commit.alias("commitdate"),
         receipt.alias("receiptdate"), delivery_delay(commit, receipt).alias("delay"),
-        F.col("l_shipinstruct").alias("shipinstruct"), F.col("l_shipmode").alias("shipmode"),
+        F.col("l_shipinstruct").alias("shipinstruct"), F.col("l_shipmode").alias("shipmode"), *keep,
     )
 
 
@@ -71,11 +74,13 @@ def items_enriched(
     nation: DataFrame,
     region: DataFrame,
     partsupp: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every line item with product fields, supplier geography and the
     part-supplier's available quantity and cost. Unmatched or NULL keys give
-    NULLs; ``partkey`` and ``suppkey`` are dropped."""
-    items = line_items(lineitem)
+    NULLs; ``partkey`` and ``suppkey`` are dropped. Columns of ``lineitem``
+    named in ``keep`` are carried along."""
+    items = line_items(lineitem, keep)
     products = part.select(
         "partkey", "product_name", "product_manufacture", "product_brand", "product_type",
         "product_size", "product_container", "retailprice",
@@ -85,7 +90,7 @@ def items_enriched(
     with_part = left_join_first(items, products, "partkey", keep_key=True)
     with_offer = left_join_first(with_part, offers, ["partkey", "suppkey"], keep_key=True)
     with_seller = left_join_first(with_offer, sellers, "suppkey")
-    return with_seller.select(*ITEM_COLUMNS)
+    return with_seller.select(*ITEM_COLUMNS, *keep)
 
 
 def orders_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:

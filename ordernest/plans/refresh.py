@@ -7,34 +7,42 @@ their orders, whichever drop those came with; only the days of new orders and of
 orders that get new lines are rewritten. The result is the same as if all drops had
 been loaded at once.
 
-A refresh is staged first and published then. Publishing only copies staged data
-over the store, so it can be repeated after a failure.
+Lines learn their order's day while they are still narrow. Once enriched, they cross
+one exchange, by day, which nests them into their orders and clusters the files too.
+
+A refresh is staged first and published then. Publishing only moves staged days
+into the store, so it can be repeated after a failure.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordernest.functions.dates import parse_date_strict
 from ordernest.operators.conform import conform_schema
-from ordernest.operators.joins import aggregate_by_key, nest_join
+from ordernest.operators.joins import aggregate_by_key, bounded_broadcast
 from ordernest.plans.enrich import items_enriched, orders_enriched
 from ordernest.plans.sqltext import ymd
-from ordernest.schemas import LINEITEM, NESTED_ORDER
+from ordernest.schemas import ITEM, LINEITEM, NESTED_ORDER
 from ordernest.session import stored
-from ordernest.sinks import write_partitioned, write_table
+from ordernest.sinks import publish_partitions, stage_partitions, write_table
+
+# Orders of one day that a task nests and writes; a day with more is dealt over several tasks.
+ORDERS_PER_TASK = 200_000
 
-_ITEMS = T.StructType([NESTED_ORDER["orderkey"], NESTED_ORDER["items"]])
+_PLACED_ITEM = T.StructType([NESTED_ORDER["orderkey"], NESTED_ORDER["orderdate"], *ITEM.fields])
 
 
 @dataclass
 class StagedRefresh:
-    """What a refresh changes: whole order days, and all lines that still wait."""
+    """What a refresh changes: the folder of whole order days, and all lines that still wait."""
 
-    days: DataFrame
+    days: str
     waiting: DataFrame
 
 
@@ -49,27 +57,46 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return found.select(*schema.names)
 
 
-def _with_items(orders: DataFrame, *items: DataFrame) -> DataFrame:
-    """``orders`` with the items of all tables in ``items`` (``orderkey, items``) in one sorted array."""
-    none = F.array().cast(NESTED_ORDER["items"].dataType)
-    arrays = []
-    for i, table in enumerate(items):
-        name = f"__items{i}"
-        orders = orders.join(table.withColumnRenamed("items", name), "orderkey", "left")
-        arrays.append(F.coalesce(F.col(name), none))
-    if "items" in orders.columns:
-        arrays.append(F.col("items"))
-    merged = orders.withColumn("items", F.sort_array(F.concat(*arrays)))
-    return conform_schema(merged.select(*NESTED_ORDER.names), NESTED_ORDER)
-
+def _on_days(days: Sequence) -> Column:
+    return F.coalesce(F.col("orderdate").isin([d for d in days if d is not None]), F.lit(None in days))
 
-def _days(dates: DataFrame) -> list:
-    """The distinct days in ``orderdate``, at most as many as the calendar has."""
-    return [r["orderdate"] for r in dates.select("orderdate").distinct().collect()]
 
+def nest_by_day(orders: DataFrame, items: DataFrame, large_days: dict | None = None) -> DataFrame:
+    """``orders`` with the ``items`` of their key and day added to those they have, clustered by day.
 
-def _on_days(days: list) -> Column:
-    return F.coalesce(F.col("orderdate").isin([d for d in days if d is not None]), F.lit(None in days))
+    ``items`` has the columns ``orderkey, orderdate, item``. Both tables cross one exchange
+    together. ``large_days`` tells over how many tasks the orders of a day are dealt, if not one.
+    """
+    details = [c for c in NESTED_ORDER.names if c not in ("orderkey", "orderdate")]
+    rows = orders.select("orderkey", "orderdate", F.struct(*details).alias("order")).unionByName(items, allowMissingColumns=True)
+    cluster = ["orderdate"]
+    if large_days:
+        deal = F.lit(0).cast("long")
+        for day, parts in large_days.items():
+            deal = F.when(F.col("orderdate").eqNullSafe(F.lit(day)), F.pmod(F.xxhash64("orderkey"), F.lit(parts))).otherwise(deal)
+        rows = rows.withColumn("__deal", deal)
+        cluster.append("__deal")
+    # a fixed number of tasks: many day folders of few rows take long to write in one
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(tasks, *cluster).groupBy("orderkey", *cluster).agg(
+        F.collect_list("order").alias("orders"), F.collect_list("item").alias("new_items"))
+    each = grouped.select("orderkey", "orderdate", "new_items", F.explode("orders").alias("order"))
+    merged = each.select("orderkey", "orderdate", *[F.col(f"order.{c}") for c in details if c != "items"],
+                         F.sort_array(F.concat("order.items", "new_items")).alias("items"))
+    return conform_schema(merged, NESTED_ORDER)
+
+
+def _with_held_items(orders: DataFrame, current: DataFrame, new: DataFrame) -> DataFrame:
+    """New orders with the items of stored orders that they repeat, mostly none."""
+    keys = aggregate_by_key(new, "orderkey")
+    repeated = stored(current.select("orderkey", "orderdate").join(keys, "orderkey", "left_semi"), "repeated_orders")
+    none = F.array().cast(NESTED_ORDER["items"].dataType)
+    days = [r["orderdate"] for r in repeated.select("orderdate").distinct().collect()]
+    if not days:
+        return orders.withColumn("items", none)
+    held = current.where(_on_days(days)).join(bounded_broadcast(repeated.select("orderkey")), "orderkey", "left_semi")
+    held = held.groupBy("orderkey").agg(F.any_value("items").alias("items"))
+    return orders.join(held, "orderkey", "left").withColumn("items", F.coalesce("items", none))
 
 
 def stage_refresh(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> StagedRefresh:
@@ -79,35 +106,35 @@ def stage_refresh(spark: SparkSession, store: str, tables: dict[str, DataFrame])
     source tables as they are now.
     """
     current = _read(spark, f"{store}/orders", NESTED_ORDER)
-    orders = stored(orders_enriched(tables["dss_order"], tables["dss_customer"], tables["dss_nation"], tables["dss_region"]), "orders")
     lines = tables["dss_lineitem"].select(*LINEITEM.names).unionByName(_read(spark, f"{store}/waiting", LINEITEM))
-
     known = current.select("orderkey", "orderdate")
-    keys = aggregate_by_key(known.select("orderkey").unionByName(orders.select("orderkey")), "orderkey")
-    waiting = stored(lines.join(keys, "orderkey", "left_anti").select(*LINEITEM.names), "waiting")
-    joined = lines.join(keys, "orderkey", "left_semi")
-    items = items_enriched(joined, tables["dss_part"], tables["dss_supplier"], tables["dss_nation"],
-                           tables["dss_region"], tables["dss_partsupp"])
-    arrived = stored(conform_schema(nest_join(aggregate_by_key(joined, "orderkey"), items, "orderkey", "items"), _ITEMS), "items")
-
-    # stored orders that get lines, and those that a new row repeats: it takes over their lines
-    extended = _days(known.join(arrived.select("orderkey"), "orderkey", "left_semi"))
-    repeated = _days(known.join(aggregate_by_key(orders, "orderkey"), "orderkey", "left_semi"))
-    held = current.where(_on_days(repeated)).join(aggregate_by_key(orders, "orderkey"), "orderkey", "left_semi")
-    held = held.groupBy("orderkey").agg(F.any_value("items").alias("items"))
-    rewritten = sorted({*extended, *_days(orders)}, key=str)
-    days = _with_items(current.where(_on_days(rewritten)), arrived).unionByName(_with_items(orders, held, arrived))
-    return StagedRefresh(stored(days, "order_days"), waiting)
+    new = tables["dss_order"].select("orderkey", parse_date_strict("orderdate").alias("orderdate"))
+
+    # the days of each line's order, several if it is repeated, found by keys alone
+    places = aggregate_by_key(known.unionByName(new), ["orderkey", "orderdate"]).withColumn("placed", F.lit(True))
+    found = stored(aggregate_by_key(lines, "orderkey").join(places, "orderkey", "left"), "line_orders")
+    placed = found.where("placed").select("orderkey", "orderdate")
+    missing = stored(found.where("placed IS NULL").select(F.col("orderkey").alias("missing")), "missing_orders")
+    waiting = stored(lines.join(bounded_broadcast(missing), F.col("orderkey").eqNullSafe(F.col("missing")), "left_semi"), "waiting")
+
+    # days that change, at most as many as the calendar has, and how many orders they hold
+    changed = new.unionByName(placed).select("orderdate", F.lit(True).alias("changed"))
+    sizes = known.select("orderdate", F.lit(False).alias("changed")).unionByName(changed).groupBy("orderdate").agg(
+        F.max("changed").alias("changed"), F.count(F.lit(1)).alias("orders")).where("changed").collect()
+    large = {r["orderdate"]: -(-r["orders"] // ORDERS_PER_TASK) for r in sizes if r["orders"] > ORDERS_PER_TASK}
+
+    orders = orders_enriched(tables["dss_order"], tables["dss_customer"], tables["dss_nation"], tables["dss_region"])
+    orders = _with_held_items(orders, current, new).select(*NESTED_ORDER.names)
+    items = items_enriched(lines.join(placed, "orderkey"), tables["dss_part"], tables["dss_supplier"], tables["dss_nation"],
+                           tables["dss_region"], tables["dss_partsupp"], keep=["orderdate"])
+    items = conform_schema(items, _PLACED_ITEM).select("orderkey", "orderdate", F.struct(*ITEM.names).alias("item"))
+    days = nest_by_day(current.where(_on_days([r["orderdate"] for r in sizes])).unionByName(orders), items, large)
+    return StagedRefresh(stage_partitions(days, f"{store}/orders", "orderdate"), waiting)
 
 
 def publish_refresh(staged: StagedRefresh, store: str) -> None:
     """Replace the staged order days and the waiting lines in the store; other days stay unwritten."""
-    orders = f"{store}/orders"
-    if _exists(staged.days.sparkSession, orders):
-        (staged.days.hint("rebalance", F.col("orderdate")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("orderdate").parquet(orders))
-    else:
-        write_partitioned(staged.days, orders, "orderdate")
+    publish_partitions(staged.waiting.sparkSession, staged.days, f"{store}/orders")
     write_table(staged.waiting, path=f"{store}/waiting")
 
 

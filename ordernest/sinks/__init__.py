@@ -79,3 +79,44 @@ def write_partitioned(df: DataFrame, path: str, column: str | list[str] = "order
     """
     columns = [column] if isinstance(column, str) else list(column)
     write_table(df.hint("rebalance", *[F.col(c) for c in columns]), path=path, fmt=fmt, partition_by=columns)
+
+
+def stage_partitions(df: DataFrame, path: str, column: str) -> str:
+    """Write ``df`` beside the table at ``path``, one folder per value of ``column``, and
+    return where; :func:`publish_partitions` moves the folders into the table.
+
+    Rows are written where they are: cluster ``df`` by ``column`` before.
+    """
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(staging)
+    return staging
+
+
+def publish_partitions(spark: SparkSession, staging: str, path: str) -> None:
+    """Move staged partitions into the table at ``path``; its other partitions stay untouched.
+
+    No data is written again. Partitions that are replaced are moved aside to
+    ``<path>.previous-<id>`` first (kept for rollback, never deleted here). After a failure
+    the same call moves what is left.
+    """
+    fs, target, jvm = _fs(spark, path)
+    staged = jvm.org.apache.hadoop.fs.Path(staging)
+
+    def move(source, destination) -> None:
+        if not fs.rename(source, destination):
+            raise OSError(f"could not move {source} to {destination}")
+
+    if not fs.exists(target):
+        move(staged, target)
+        return
+    if not fs.exists(staged):
+        return  # it became the table itself in an earlier call
+    previous = jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{staging.rsplit('-', 1)[-1]}")
+    for found in fs.listStatus(staged):
+        if found.isDirectory():
+            name = found.getPath().getName()
+            current = jvm.org.apache.hadoop.fs.Path(target, name)
+            if fs.exists(current):
+                fs.mkdirs(previous)
+                move(current, jvm.org.apache.hadoop.fs.Path(previous, name))
+            move(found.getPath(), current)

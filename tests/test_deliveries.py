@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ordernest.plans.development_drop import count_rows_per_key, export_development_drop
 from ordernest.plans.nested import nested_orders
-from ordernest.plans.refresh import read_nested_orders, refresh_nested_orders
+from ordernest.plans.refresh import nest_by_day, publish_refresh, read_nested_orders, refresh_nested_orders, stage_refresh
 from ordernest.schemas import SOURCE_TABLES
 from ordernest.sources.delimited import scan_delimited, split_rejected
 from ordernest.sources.tables import load_star_schema
@@ -90,3 +90,32 @@ def test_refresh_equals_full_load(spark, tmp_dir):
     full, kept = nested_orders(tables), read_nested_orders(spark, store)
     assert kept.count() == full.count()
     assert kept.exceptAll(full).count() == full.exceptAll(kept).count() == 0
+
+
+def test_items_cross_one_exchange_to_their_day(spark, tmp_dir):
+    nested_orders(load_star_schema(spark, data_dir("odd"))).write.parquet(f"{tmp_dir}/full")
+    full = spark.read.parquet(f"{tmp_dir}/full")
+    once = full.dropDuplicates(["orderkey", "orderdate"])
+    once.select("orderkey", "orderdate", F.explode("items").alias("item")).write.parquet(f"{tmp_dir}/items")
+    bare = full.withColumn("items", F.array().cast(full.schema["items"].dataType))
+    day = full.groupBy("orderdate").count().orderBy(F.desc("count")).first()["orderdate"]
+    for large_days in ({}, {day: 3}):
+        found = nest_by_day(bare, spark.read.parquet(f"{tmp_dir}/items"), large_days)
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert found.count() == full.count()
+        assert found.exceptAll(full).count() == full.exceptAll(found).count() == 0
+
+
+def test_staged_days_are_moved_not_written_again(spark, tmp_dir):
+    tables = load_star_schema(spark, data_dir("odd"))
+    store = os.path.join(tmp_dir, "store")
+
+    def files(folder):
+        return {f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+    for recent in (~(F.col("orderdate") >= "2022"), F.col("orderdate") >= "2022"):
+        staged = stage_refresh(spark, store, tables | {"dss_order": tables["dss_order"].where(recent)})
+        written = files(staged.days)
+        publish_refresh(staged, store)
+        publish_refresh(staged, store)  # as after a failure
+        assert written and written <= files(f"{store}/orders")
